@@ -68,8 +68,8 @@ def latest_sendings(deltas: DataFrame) -> DataFrame:
 
 
 def counted_deltas(deltas: DataFrame) -> DataFrame:
-    """Valid rows of the latest sending of each pair, identical rows once."""
-    return latest_sendings(deltas.where(delta_reason().isNull()))
+    """Valid rows of each pair's latest sending (chosen over all its rows), identical rows once."""
+    return latest_sendings(deltas).where(delta_reason().isNull())
 
 
 def batch_delta_totals(deltas: DataFrame) -> DataFrame:

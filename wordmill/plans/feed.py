@@ -240,3 +240,168 @@ def resent_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return (ranked.join(matched, "feed_file").where(F.col("same") == F.col("n_lines"))
             .select("feed_file", "original_file", "n_lines",
                     whole_seconds_between("original_landed", "landed_at").alias("delay_seconds")))
+
+
+# -- reference SQL (DuckDB dialect) over the same tables, used by the tests ------------------
+# Whitespace tokens:  regexp_extract_all(line, '[^ \t\n\r\f]+')
+# Normalized form:    trim(regexp_replace(replace(lower(replace(line, chr(304), 'i' || chr(775))), '''', ''), '[^a-z0-9_]+', ' ', 'g'))
+
+WORD_COUNT_SQL = r"""
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM line_feed)
+GROUP BY word
+"""
+
+TOKENIZE_WHITESPACE_SQL = r"""
+SELECT feed_file, line_no, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM line_feed
+"""
+
+NORMALIZE_TEXT_SQL = r"""
+SELECT feed_file, line_no,
+       trim(regexp_replace(replace(lower(replace(line, chr(304), 'i' || chr(775))), '''', ''), '[^a-z0-9_]+', ' ', 'g')) AS norm
+FROM line_feed
+"""
+
+TOKENIZE_NORMALIZED_SQL = r"""
+SELECT feed_file, line_no,
+       unnest(string_split(trim(regexp_replace(replace(lower(replace(line, chr(304), 'i' || chr(775))), '''', ''), '[^a-z0-9_]+', ' ', 'g')), ' ')) AS word
+FROM line_feed
+"""
+
+NORMALIZED_WORD_COUNT_SQL = r"""
+SELECT word, count(*) AS cnt FROM (
+  SELECT unnest(string_split(trim(regexp_replace(replace(lower(replace(line, chr(304), 'i' || chr(775))), '''', ''), '[^a-z0-9_]+', ' ', 'g')), ' ')) AS word
+  FROM line_feed)
+GROUP BY word
+"""
+
+PRODUCER_WORD_COUNTS_SQL = r"""
+SELECT producer, word, count(*) AS cnt
+FROM (SELECT producer, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM line_feed)
+GROUP BY producer, word
+"""
+
+DAILY_WORD_COUNTS_SQL = r"""
+SELECT day, word, count(*) AS cnt FROM (
+  SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day,
+         unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word
+  FROM (SELECT DISTINCT feed_file, line_no, line, landed_at FROM line_feed))
+GROUP BY day, word
+"""
+
+TOP_WORDS_SQL = r"""
+WITH wc AS (SELECT word, count(*) AS cnt
+            FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM line_feed)
+            GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt
+FROM wc ORDER BY cnt DESC, word LIMIT 100
+"""
+
+TOP_WORDS_PER_PRODUCER_SQL = r"""
+WITH wc AS (SELECT producer, word, count(*) AS cnt
+            FROM (SELECT producer, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM line_feed)
+            GROUP BY producer, word)
+SELECT producer, CAST(row_number() OVER (PARTITION BY producer ORDER BY cnt DESC, word) AS INTEGER) AS rank,
+       word, cnt
+FROM wc
+QUALIFY row_number() OVER (PARTITION BY producer ORDER BY cnt DESC, word) <= 10
+"""
+
+DOCUMENT_FREQUENCY_SQL = r"""
+WITH toks AS (
+  SELECT feed_file, line_no,
+         unnest(string_split(trim(regexp_replace(replace(lower(replace(line, chr(304), 'i' || chr(775))), '''', ''), '[^a-z0-9_]+', ' ', 'g')), ' ')) AS word
+  FROM (SELECT DISTINCT feed_file, line_no, line FROM line_feed))
+SELECT word, count(DISTINCT feed_file) AS n_files,
+       count(DISTINCT [feed_file, CAST(line_no AS VARCHAR)]) AS n_lines, count(*) AS cnt
+FROM toks WHERE word <> '' GROUP BY word
+"""
+
+CASE_VARIANT_GROUPS_SQL = r"""
+WITH wc AS (SELECT word, count(*) AS cnt
+            FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM line_feed)
+            GROUP BY word)
+SELECT lower(word) AS folded, count(*) AS n_spellings, list_sort(list(word)) AS spellings,
+       CAST(sum(cnt) AS BIGINT) AS cnt
+FROM wc GROUP BY lower(word) HAVING count(*) >= 2
+"""
+
+ZIPF_FIT_SQL = r"""
+WITH wc AS (SELECT word, count(*) AS cnt
+            FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM line_feed)
+            GROUP BY word),
+top AS (SELECT row_number() OVER (ORDER BY cnt DESC) AS rank, cnt FROM wc ORDER BY cnt DESC LIMIT 1000)
+SELECT -regr_slope(ln(cnt), ln(rank)) AS s, regr_intercept(ln(cnt), ln(rank)) AS a,
+       count(*) AS n_points, regr_r2(ln(cnt), ln(rank)) AS r2
+FROM top
+"""
+
+HEAPS_FIT_SQL = r"""
+WITH lines AS (SELECT DISTINCT feed_file, line_no, line, landed_at FROM line_feed),
+toks AS (
+  SELECT landed_at, feed_file, line_no, generate_subscripts(t, 1) AS i, unnest(t) AS word
+  FROM (SELECT *, regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM lines)),
+pos AS (SELECT word, row_number() OVER (ORDER BY landed_at, feed_file, line_no, i) AS p FROM toks),
+firsts AS (SELECT word, min(p) AS fp FROM pos GROUP BY word),
+cp AS (SELECT k * 10000 AS n FROM range(1, (SELECT count(*) FROM toks) // 10000 + 1) t(k)),
+v AS (SELECT n, (SELECT count(*) FROM firsts WHERE fp <= n) AS v FROM cp)
+SELECT CASE WHEN count(*) >= 2 THEN regr_slope(ln(v), ln(n)) END AS beta,
+       CASE WHEN count(*) >= 2 THEN exp(regr_intercept(ln(v), ln(n))) END AS k,
+       count(*) AS n_points
+FROM v
+"""
+
+PRODUCER_INGEST_SUMMARY_SQL = r"""
+WITH lines AS (SELECT DISTINCT feed_file, line_no, producer, line FROM line_feed),
+tok AS (SELECT producer, sum(len(regexp_extract_all(line, '[^ \t\n\r\f]+'))) AS n_tokens FROM lines GROUP BY producer),
+agg AS (SELECT producer, count(DISTINCT feed_file) AS n_files, count(*) AS n_rows,
+               count(*) - count(DISTINCT [feed_file, CAST(line_no AS VARCHAR)]) AS n_repeated_rows,
+               count(DISTINCT feed_file) FILTER (WHERE feed_file LIKE '%-resent.log') AS n_resent_files,
+               count(*) FILTER (WHERE written_at IS NULL) AS n_null_written,
+               min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+        FROM line_feed GROUP BY producer)
+SELECT agg.producer, n_files, n_rows, n_repeated_rows, n_resent_files, CAST(n_tokens AS BIGINT) AS n_tokens,
+       n_null_written, first_landed_at, last_landed_at
+FROM agg JOIN tok USING (producer)
+"""
+
+LATE_FEED_FILES_SQL = r"""
+SELECT feed_file, any_value(producer) AS producer, count(DISTINCT line_no) AS n_lines,
+       max(written_at) AS last_written_at, max(landed_at) AS landed_at,
+       (epoch_us(max(landed_at)) - epoch_us(max(written_at))) // 1000000 AS delay_seconds
+FROM line_feed GROUP BY feed_file
+HAVING max(written_at) IS NOT NULL AND epoch_us(max(landed_at)) - epoch_us(max(written_at)) > 3600000000
+"""
+
+INGEST_RATE_BY_HOUR_SQL = r"""
+SELECT date_trunc('hour', timezone('UTC', landed_at)) AS hour, producer,
+       count(DISTINCT feed_file) AS n_files, count(*) AS n_lines,
+       CAST(sum(len(regexp_extract_all(line, '[^ \t\n\r\f]+'))) AS BIGINT) AS n_tokens,
+       CAST(sum(octet_length(encode(line))) AS BIGINT) AS n_bytes
+FROM line_feed GROUP BY ALL
+"""
+
+VOCABULARY_GROWTH_BY_DAY_SQL = r"""
+WITH toks AS (
+  SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day,
+         unnest(string_split(trim(regexp_replace(replace(lower(replace(line, chr(304), 'i' || chr(775))), '''', ''), '[^a-z0-9_]+', ' ', 'g')), ' ')) AS word
+  FROM line_feed),
+firsts AS (SELECT word, min(day) AS day FROM toks GROUP BY word),
+days AS (SELECT day, count(*) AS n_tokens FROM toks GROUP BY day),
+news AS (SELECT day, count(*) AS n_new FROM firsts GROUP BY day)
+SELECT day, coalesce(n_new, 0) AS n_new,
+       CAST(sum(coalesce(n_new, 0)) OVER (ORDER BY day) AS BIGINT) AS vocab_size, n_tokens
+FROM days LEFT JOIN news USING (day)
+"""
+
+RESENT_FEED_FILES_SQL = r"""
+WITH l AS (SELECT DISTINCT feed_file, line_no, line, landed_at FROM line_feed),
+f AS (SELECT feed_file, max(landed_at) AS landed_at, count(*) AS n_lines,
+             list(line_no ORDER BY line_no) AS nos, list(line ORDER BY line_no) AS txt
+      FROM l GROUP BY feed_file),
+r AS (SELECT *, first_value(feed_file) OVER w AS original_file, first_value(landed_at) OVER w AS original_landed
+      FROM f WINDOW w AS (PARTITION BY nos, txt ORDER BY landed_at, feed_file))
+SELECT feed_file, original_file, n_lines,
+       (epoch_us(landed_at) - epoch_us(original_landed)) // 1000000 AS delay_seconds
+FROM r WHERE feed_file <> original_file
+"""

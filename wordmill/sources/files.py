@@ -23,13 +23,14 @@ import gzip
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A path is hidden when a folder or file name in it starts with '_' or '.'.
 HIDDEN_PATH_PATTERN = r"(^|/)[_.]"
 BOM = "\ufeff"  # UTF-8 byte-order mark, as a character
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def gunzip(body: pd.Series) -> pd.Series:
     """Decompress gzip bodies; nulls pass through."""
     return body.map(lambda b: None if b is None else gzip.decompress(b))
