@@ -177,7 +177,7 @@ def load_files_in_order(table: VersionedTable, files: DataFrame, max_files: int
     ids = pending.select("file_id").checkpoint()
     n = ids.count()
     if n:
-        add_file_counts(table, files.join(ids, "file_id", "left_semi"), file_ids=ids)
+        add_file_counts(table, files.join(ids, "file_id", "left_semi"), file_ids=ids.toDF("id"))
     return n
 
 

@@ -99,6 +99,9 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     root = spark.read.format("text").option("recursiveFileLookup", "true").load(folder)
     base = folder.rstrip("/")
     if base.startswith("file:"):
-        base = base[len("file:"):].lstrip("/")
-    rel = F.regexp_extract(F.col("_metadata.file_path"), r"^.*?\Q" + base.lstrip("/") + r"\E/(.*)$", 1)
+        base = base[len("file:"):]
+    base = base.lstrip("/")
+    # file_path is a URI: percent-decode it, keeping a literal '+' as it is.
+    uri = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+    rel = F.regexp_extract(uri, r"^.*?\Q" + base + r"\E/(.*)$", 1)
     return root.select(rel.alias("path"), F.col("value").alias("line"))

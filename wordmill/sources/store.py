@@ -8,10 +8,11 @@ a keyed table is a folder of versions:
   only after the data folder is complete, so a version is either fully visible or not
   at all. Folders of a failed run have no commit record and are never read.
 
-A commit is either a *snapshot* (the whole table) or an *upsert* (only the keys that
-changed). Reading a version takes the latest snapshot at or before it and lets each
-later upsert replace the rows of its keys. Streams write one upsert per micro-batch,
-so a batch costs as much as the keys it touches, not the size of the table.
+A commit is a *snapshot* (the whole table), an *upsert* (only the keys that changed),
+an *add* (values to add per key) or an *append* (new rows). Reading a version takes the
+latest snapshot at or before it and folds the later layers onto it. Streams commit one
+layer per micro-batch, so a batch costs as much as the keys it touches, not the size of
+the table; ``compact`` folds the layers into a new snapshot.
 
 Two writers that claim the same version number conflict; the loser gets
 ``CommitConflict`` and retries on top of the winner's version. Old versions stay
@@ -135,40 +136,56 @@ class VersionedTable:
         return self.spark.createDataFrame([], self.schema)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (default: the latest); empty when nothing is committed."""
+        """The table as of ``version`` (default: the latest); empty when nothing is committed.
+
+        The latest snapshot at or before ``version`` is combined with the later layers:
+        ``upsert`` layers replace the rows of their keys, ``add`` layers add their values
+        to the stored ones, and ``append`` layers add rows. Layers after a snapshot must
+        all be of one kind.
+        """
         versions = [v for v in self.versions() if version is None or v <= version]
         if not versions:
             return self.empty()
         infos = {v: self.commit_info(v) for v in versions}
         start = max((v for v in versions if infos[v]["kind"] == "snapshot"), default=None)
-        layers = [v for v in versions if start is None or v >= start]
-        if len(layers) == 1 and infos[layers[0]]["kind"] == "snapshot":
-            return self._read_data(infos[layers[0]]["data"])
-        frames = [self._read_data(infos[v]["data"]).withColumn("_v", F.lit(v)) for v in layers]
+        layers = [v for v in versions if start is None or v > start]
+        frames = [self._read_data(infos[start]["data"])] if start is not None else []
+        kinds = {infos[v]["kind"] for v in layers}
+        if len(kinds) > 1:
+            raise ValueError(f"{self.root} mixes {sorted(kinds)} layers after its last snapshot")
+        kind = kinds.pop() if kinds else "append"
+        if kind == "upsert":
+            frames = [f.withColumn("_v", F.lit(-1)) for f in frames]
+            frames += [self._read_data(infos[v]["data"]).withColumn("_v", F.lit(v)) for v in layers]
+        else:
+            frames += [self._read_data(infos[v]["data"]) for v in layers]
+        if not frames:
+            return self.empty()
         stacked = frames[0]
         for f in frames[1:]:
             stacked = stacked.unionByName(f)
+        if kind == "append" or len(frames) == 1:
+            return stacked.drop("_v") if "_v" in stacked.columns else stacked
         values = [c for c in stacked.columns if c not in self.key and c != "_v"]
+        if kind == "add":
+            return stacked.groupBy(*self.key).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
         latest = F.max_by(F.struct(*values), F.col("_v")).alias("_row")
         return stacked.groupBy(*self.key).agg(latest).select(*self.key, "_row.*")
 
     def _read_data(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/{folder}")
 
-    def applied_ids(self, version: int | None = None) -> DataFrame:
-        """Ids recorded as applied by every commit up to ``version`` (column ``id``)."""
-        frames = []
+    def applied_ids(self, version: int | None = None, schema: str = "id BIGINT") -> DataFrame:
+        """Rows recorded as applied by every commit up to ``version`` (default one ``id`` column)."""
+        out = self.spark.createDataFrame([], schema)
         for v in self.versions():
             if version is not None and v > version:
                 break
             info = self.commit_info(v)
             if info.get("ids"):
-                frames.append(self.spark.read.schema("id BIGINT").parquet(f"{self.root}/{info['ids']}"))
-            if info.get("inline_ids"):
-                frames.append(self.spark.createDataFrame([(i,) for i in info["inline_ids"]], "id BIGINT"))
-        out = self.spark.createDataFrame([], "id BIGINT")
-        for f in frames:
-            out = out.unionByName(f)
+                out = out.unionByName(self.spark.read.schema(schema).parquet(f"{self.root}/{info['ids']}"))
+            if info.get("inline_ids") and schema == "id BIGINT":
+                out = out.unionByName(self.spark.createDataFrame([(i,) for i in info["inline_ids"]], schema))
         return out
 
     def applied_inline_ids(self, version: int | None = None) -> set[int]:
@@ -183,12 +200,15 @@ class VersionedTable:
     # -- writing --------------------------------------------------------------------
     def commit(self, df: DataFrame, version: int, kind: str = "snapshot",
                ids: DataFrame | None = None, inline_ids: list[int] | None = None,
-               meta: dict | None = None) -> int:
+               meta: dict | None = None, meta_after_write=None) -> int:
         """Write ``df`` and publish it as ``version``; raise CommitConflict if taken.
 
-        ``kind`` is ``snapshot`` (``df`` is the whole table) or ``upsert`` (``df`` holds
-        the changed keys only). ``ids`` (a one-column DataFrame) or ``inline_ids`` are
-        recorded as applied with this version.
+        ``kind`` is ``snapshot`` (``df`` is the whole table), ``upsert`` (the changed keys
+        with their new rows), ``add`` (values to add per key) or ``append`` (new rows).
+        ``ids`` (a DataFrame, by default of one ``id`` column) or ``inline_ids`` (a small
+        list of integers) are recorded as applied with this version. ``meta_after_write``
+        is called once the data is written; the dict it returns (for example metrics
+        observed while writing) joins ``meta`` in the commit record.
         """
         if self._fs.exists(self._commit_path(version)):
             raise CommitConflict(f"version {version} of {self.root} is already committed")
@@ -200,9 +220,11 @@ class VersionedTable:
         record = {"version": version, "kind": kind, "data": data, "meta": meta or {}}
         if ids is not None:
             ids_folder = f"i{version:06d}-{tag}"
-            ids.toDF("id").write.mode("errorifexists").parquet(f"{self.root}/{ids_folder}")
+            ids.write.mode("errorifexists").parquet(f"{self.root}/{ids_folder}")
             written.append(ids_folder)
             record["ids"] = ids_folder
+        if meta_after_write is not None:
+            record["meta"].update(meta_after_write())
         if inline_ids:
             record["inline_ids"] = sorted(int(i) for i in inline_ids)
         if not self._fs.create_exclusive(self._commit_path(version), json.dumps(record)):
@@ -211,6 +233,13 @@ class VersionedTable:
             raise CommitConflict(f"version {version} of {self.root} was committed by another writer")
         return version
 
+    def compact(self) -> int:
+        """Fold every layer into a new snapshot version; returns its number."""
+        latest = self.latest()
+        if latest is None:
+            return self.commit(self.empty(), 0)
+        return self.commit(self.read(latest), latest + 1, meta={"compacted": latest})
+
     def _columns(self) -> list[str]:
         return [f.name for f in self.empty().schema.fields]
 
