@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from wordmill.functions.text import normalize, normalized_tokens, token_count, whitespace_tokens
 from wordmill.functions.time import utc_day, utc_hour, whole_seconds_between
 from wordmill.operators import counting, estimates
-from wordmill.sources.tables import read_table
+from wordmill.session import shared_dir
+from wordmill.sources.tables import read_table, spread
 
 CHECKPOINT_EVERY = 10_000  # tokens between vocabulary-size checkpoints of the Heaps fit
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "line_feed")
+    return spread(read_table(spark, data_dir, "line_feed"))
 
 
 def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,19 +85,19 @@ def case_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct whitespace tokens of the feed (relative std. error 0.5%)."""
-    return estimates.approx_distinct(tokenize_whitespace(spark, data_dir), rsd=0.005)
+    """Estimated distinct whitespace tokens of the feed (relative standard error 0.4%)."""
+    return estimates.approx_distinct(tokenize_whitespace(spark, data_dir), lg_k=16)
 
 
 def approx_distinct_words_per_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     toks = counting.tokenize_whitespace(_feed(spark, data_dir), keep=["producer"])
-    return estimates.approx_distinct(toks, by=["producer"], rsd=0.01)
+    return estimates.approx_distinct(toks, by=["producer"], lg_k=14)
 
 
 def approx_distinct_words_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _feed(spark, data_dir).withColumn("day", utc_day("landed_at"))
     toks = counting.tokenize_normalized(feed, keep=["day"])
-    return estimates.approx_distinct(toks, by=["day"], rsd=0.01)
+    return estimates.approx_distinct(toks, by=["day"], lg_k=14)
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
@@ -128,8 +129,11 @@ def heaps_fit(spark: SparkSession, data_dir: str, every: int = CHECKPOINT_EVERY)
     step orders the whole feed in one task.
     """
     lines = counting.distinct_lines(_feed(spark, data_dir)).withColumn("n_tok", token_count("line"))
+    # One row per file; written to the shared checkpoint folder so the offsets and the
+    # token total below do not rerun the line pipeline.
+    shared_dir(spark)
     files = (lines.groupBy("landed_at", "feed_file").agg(F.sum("n_tok").alias("f_tok"))
-             .withColumn("hour", utc_hour("landed_at")))
+             .withColumn("hour", utc_hour("landed_at"))).checkpoint()
     hours = files.groupBy("hour").agg(F.sum("f_tok").alias("h_tok"))
     hour_off = hours.select("hour", (F.sum("h_tok").over(Window.orderBy("hour")) - F.col("h_tok"))
                             .alias("h_off"))
@@ -145,7 +149,7 @@ def heaps_fit(spark: SparkSession, data_dir: str, every: int = CHECKPOINT_EVERY)
     first = toks.groupBy("word").agg(F.min("pos").alias("first_pos"))
     new_at = (first.groupBy((F.floor(F.col("first_pos") / every) + 1).cast("bigint").alias("k"))
               .agg(F.count(F.lit(1)).alias("n_new")))
-    n_total = lines.agg(F.sum("n_tok")).first()[0] or 0
+    n_total = files.agg(F.sum("f_tok")).first()[0] or 0
     n_points = n_total // every
     grid = spark.range(1, n_points + 1).toDF("k").join(new_at, "k", "left").fillna(0, ["n_new"])
     with_v = estimates.running_total(grid, "k", "n_new", 4096, "v")

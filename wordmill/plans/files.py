@@ -21,7 +21,7 @@ from wordmill.sources.files import (
     split_lines, strip_bom,
 )
 from wordmill.sources.store import CommitConflict, VersionedTable
-from wordmill.sources.tables import read_table
+from wordmill.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ CONTENT_DATE_PATTERN = r"(\d{4})/(\d{2})/(\d{2})/[^/]+$"  # <yyyy>/<mm>/<dd>/<fi
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_files")
+    return spread(read_table(spark, data_dir, "text_files"))
 
 
 def _file_tokens(files: DataFrame, keep: list[str]) -> DataFrame:

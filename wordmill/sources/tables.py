@@ -32,3 +32,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over all cores when its scan yields fewer splits than there are cores.
+
+    A Parquet file written as one row group is read by one task, which would then do
+    all the tokenizing alone. A round-robin exchange of the raw rows fixes that. Inputs
+    that already have at least one split per core, as any large input does, are
+    returned unchanged, so the extra exchange never happens at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
