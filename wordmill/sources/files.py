@@ -105,3 +105,20 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     uri = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
     rel = F.regexp_extract(uri, r"^.*?\Q" + base + r"\E/(.*)$", 1)
     return root.select(rel.alias("path"), F.col("value").alias("line"))
+
+
+def read_binary_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files under ``folder`` as rows ``(path, landed_at, body)``, path relative to ``folder``.
+
+    Uses Spark's ``binaryFile`` source, which lists the tree, skips hidden names and
+    keeps the raw bytes, so ``readable_files`` and ``file_lines`` apply to the rows.
+    """
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    base = folder.rstrip("/")
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    base = base.lstrip("/")
+    uri = F.url_decode(F.regexp_replace(F.col("path"), r"\+", "%2B"))
+    rel = F.regexp_extract(uri, r"^.*?\Q" + base + r"\E/(.*)$", 1)
+    return raw.select(rel.alias("path"), F.col("modificationTime").alias("landed_at"),
+                      F.col("content").alias("body"))
