@@ -115,6 +115,7 @@ class VersionedTable:
         self.key = key or ["word"]
         self.schema = schema
         self._fs = _FS(spark, self.root)
+        self._infos: dict[int, dict] = {}  # commit records never change once written
 
     # -- metadata -------------------------------------------------------------------
     def versions(self) -> list[int]:
@@ -126,7 +127,9 @@ class VersionedTable:
         return v[-1] if v else None
 
     def commit_info(self, version: int) -> dict:
-        return json.loads(self._fs.read_text(self._commit_path(version)))
+        if version not in self._infos:
+            self._infos[version] = json.loads(self._fs.read_text(self._commit_path(version)))
+        return self._infos[version]
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/{COMMITS}/{version:020d}.json"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from wordmill.sources.store import VersionedTable
@@ -27,11 +28,20 @@ def once_per_batch(table: VersionedTable, apply: Callable[[DataFrame, int, int |
 
     ``apply`` must commit version ``batch_version(batch_id)`` of ``table``. A batch whose
     version is already committed, as after a restart between the commit and Spark's own
-    batch bookkeeping, is skipped.
+    batch bookkeeping, is skipped, and so is a batch without rows. ``previous`` is the
+    latest committed version, which need not be the one before.
     """
     def run(batch_df: DataFrame, batch_id: int) -> None:
         latest = table.latest()
         if latest is not None and latest >= batch_version(batch_id):
             return
-        apply(batch_df, batch_id, latest)
+        # The batch feeds several actions; persisting it keeps the source and any
+        # stateful operator upstream from running more than once per batch.
+        batch_df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # Batches that only advance a watermark carry no rows and change nothing.
+            if not batch_df.isEmpty():
+                apply(batch_df, batch_id, latest)
+        finally:
+            batch_df.unpersist()
     return run
