@@ -111,6 +111,7 @@ def test_quarantine_reasons(spark):
 def test_deltas_count_latest_sending_once(spark):
     from datetime import datetime
     t1, t2 = datetime(2026, 1, 1), datetime(2026, 1, 2)
+    # Made-up shard sendings: a retry, an identical repeat, and invalid rows.
     rows = [(1, "s", "a", 5, t1), (1, "s", "a", 5, t2), (1, "s", "a", 5, t2), (1, "s", "", 1, t2),
             (1, "s", None, 3, t2), (1, "s", "z", 0, t2), (2, "s", "a", 1, t1)]
     deltas = spark.createDataFrame(rows, "batch_id BIGINT, shard STRING, word STRING, cnt BIGINT, sent_at TIMESTAMP")
