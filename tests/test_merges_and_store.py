@@ -172,3 +172,15 @@ def test_partitioned_output_layout(spark, scratch):
         assert [k.encode() for k in keys] == sorted(k.encode() for k in keys)
         seen += keys
     assert len(seen) == len(set(seen)) == 500
+
+
+def test_folding_layers_keeps_the_table(spark, scratch):
+    kinds = {"upsert": {"a": 4, "b": 3, "c": 5}, "add": {"a": 1 + 2 + 4, "b": 3, "c": 5}}
+    for kind, want in kinds.items():
+        t = VersionedTable(spark, os.path.join(scratch, kind))
+        t.commit(spark.createDataFrame([("a", 1)], KEYED), 0)
+        layers = [[("a", 2), ("b", 3)], [("c", 5)], [("a", 4)]]
+        for v, rows in enumerate(layers, start=1):
+            t.commit(spark.createDataFrame(rows, KEYED), v, kind=kind, fold_every=2)
+        assert as_dict(t.read()) == want
+        assert [t.commit_info(v)["kind"] for v in t.versions()] == ["snapshot", kind, "snapshot", kind]

@@ -164,6 +164,10 @@ class VersionedTable:
             frames += [self._read_data(infos[v]["data"]) for v in layers]
         if not frames:
             return self.empty()
+        return self._fold(frames, kind)
+
+    def _fold(self, frames: list[DataFrame], kind: str) -> DataFrame:
+        """Combine a base and later layers of one ``kind`` (upsert frames carry ``_v``)."""
         stacked = frames[0]
         for f in frames[1:]:
             stacked = stacked.unionByName(f)
@@ -175,6 +179,14 @@ class VersionedTable:
         latest = F.max_by(F.struct(*values), F.col("_v")).alias("_row")
         return stacked.groupBy(*self.key).agg(latest).select(*self.key, "_row.*")
 
+    def layers_since_snapshot(self) -> int:
+        count = 0
+        for v in reversed(self.versions()):
+            if self.commit_info(v)["kind"] == "snapshot":
+                break
+            count += 1
+        return count
+
     def _read_data(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/{folder}")
 
@@ -203,7 +215,7 @@ class VersionedTable:
     # -- writing --------------------------------------------------------------------
     def commit(self, df: DataFrame, version: int, kind: str = "snapshot",
                ids: DataFrame | None = None, inline_ids: list[int] | None = None,
-               meta: dict | None = None, meta_after_write=None) -> int:
+               meta: dict | None = None, meta_after_write=None, fold_every: int | None = None) -> int:
         """Write ``df`` and publish it as ``version``; raise CommitConflict if taken.
 
         ``kind`` is ``snapshot`` (``df`` is the whole table), ``upsert`` (the changed keys
@@ -211,8 +223,20 @@ class VersionedTable:
         ``ids`` (a DataFrame, by default of one ``id`` column) or ``inline_ids`` (a small
         list of integers) are recorded as applied with this version. ``meta_after_write``
         is called once the data is written; the dict it returns (for example metrics
-        observed while writing) joins ``meta`` in the commit record.
+        observed while writing) joins ``meta`` in the commit record. With ``fold_every``,
+        a layer that would make that many layers since the last snapshot is written as a
+        snapshot of the folded table instead, so reads never stack more than
+        ``fold_every`` layers.
         """
+        latest = self.latest()
+        if (fold_every and kind != "snapshot" and latest is not None
+                and self.layers_since_snapshot() + 1 >= fold_every):
+            base = self.read(latest)
+            if kind == "upsert":
+                df = self._fold([base.withColumn("_v", F.lit(0)), df.withColumn("_v", F.lit(1))], kind)
+            else:
+                df = self._fold([base, df], kind)
+            kind = "snapshot"
         if self._fs.exists(self._commit_path(version)):
             raise CommitConflict(f"version {version} of {self.root} is already committed")
         tag = uuid.uuid4().hex[:12]

@@ -22,6 +22,7 @@ from wordmill.streaming.epochs import batch_version, ensure_started, once_per_ba
 LINE_KEY = ["feed_file", "line_no"]
 DEFAULT_COPY_WINDOW = "1 hour"  # how long a landed line is remembered to drop its copies
 LATE_ALLOWANCE_MICROS = 2 * MICROS_PER_HOUR
+FOLD_EVERY = 32  # layers a stream's table stacks before a batch writes a folded snapshot
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -65,7 +66,7 @@ def start_running_counts(tokens: DataFrame, key: list[str], table: VersionedTabl
     def apply(batch: DataFrame, batch_id: int, previous: int | None) -> None:
         totals = (batch.join(start, key, "left")
                   .select(*key, (F.coalesce(F.col("cnt"), F.lit(0)) + F.col("running")).alias("cnt")))
-        table.commit(totals, batch_version(batch_id), kind="upsert")
+        table.commit(totals, batch_version(batch_id), kind="upsert", fold_every=FOLD_EVERY)
 
     writer = running.writeStream.outputMode("update").foreachBatch(once_per_batch(table, apply))
     return _start(writer, checkpoint, available_now)
@@ -135,7 +136,8 @@ def start_vocabulary_stream(feed: DataFrame, known: DataFrame, table: VersionedT
             got = seen.get
             return {"n_lines": int(got.get("n_lines") or 0), "n_tokens": int(got.get("n_tokens") or 0)}
 
-        table.commit(new, batch_version(batch_id), kind="append", meta_after_write=metrics)
+        table.commit(new, batch_version(batch_id), kind="append", meta_after_write=metrics,
+                     fold_every=FOLD_EVERY)
 
     writer = published.writeStream.foreachBatch(once_per_batch(table, apply))
     return _start(writer, checkpoint)
@@ -215,10 +217,10 @@ def start_hourly_counts(feed: DataFrame, table: VersionedTable, closed: Versione
             so_far = table.read(previous).unionByName(counts)
             done = so_far.where(closing).groupBy("window_start", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
             try:
-                closed.commit(done, version, kind="append")
+                closed.commit(done, version, kind="append", fold_every=FOLD_EVERY)
             except CommitConflict:
                 pass  # emitted before a restart; the table commit below was still missing
-        table.commit(counts, version, kind="add", meta={"max_written_us": new_max})
+        table.commit(counts, version, kind="add", meta={"max_written_us": new_max}, fold_every=FOLD_EVERY)
         counts.unpersist()
 
     writer = lines.writeStream.foreachBatch(once_per_batch(table, apply))
@@ -241,7 +243,8 @@ def start_delta_stream(deltas: DataFrame, table: VersionedTable, quarantine: Ver
     def apply(batch: DataFrame, batch_id: int, previous: int | None) -> None:
         version = batch_version(batch_id)
         try:
-            quarantine.commit(merges.delta_quarantine(batch).drop("sent_at"), version, kind="append")
+            quarantine.commit(merges.delta_quarantine(batch).drop("sent_at"), version, kind="append",
+                              fold_every=FOLD_EVERY)
         except CommitConflict:
             pass
         earliest = batch.groupBy("batch_id", "shard").agg(F.min("sent_at").alias("sent_at"))
@@ -250,7 +253,8 @@ def start_delta_stream(deltas: DataFrame, table: VersionedTable, quarantine: Ver
         rows = (batch.join(fresh, ["batch_id", "shard", "sent_at"], "left_semi")
                 .where(merges.delta_reason().isNull()).dropDuplicates())
         delta = rows.groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-        table.commit(delta, version, kind="add", ids=fresh.select("batch_id", "shard"))
+        table.commit(delta, version, kind="add", ids=fresh.select("batch_id", "shard"),
+                     fold_every=FOLD_EVERY)
         fresh.unpersist()
 
     writer = deltas.writeStream.foreachBatch(once_per_batch(table, apply))
@@ -269,7 +273,8 @@ def start_change_stream(updates: DataFrame, table: VersionedTable, checkpoint: s
     def apply(batch: DataFrame, batch_id: int, previous: int | None) -> None:
         touched = batch.select("word").distinct()
         current = table.read(previous).join(touched, "word", "left_semi")
-        table.commit(merges.apply_change_log(current, batch), batch_version(batch_id), kind="upsert")
+        table.commit(merges.apply_change_log(current, batch), batch_version(batch_id), kind="upsert",
+                     fold_every=FOLD_EVERY)
 
     writer = updates.writeStream.foreachBatch(once_per_batch(table, apply))
     return _start(writer, checkpoint)
@@ -302,7 +307,7 @@ def start_hourly_sketches(feed: DataFrame, table: VersionedTable, checkpoint: st
     sketches = tokens.groupBy("hour").agg(F.hll_sketch_agg("word", lg_k).alias("sketch"))
 
     def apply(batch: DataFrame, batch_id: int, previous: int | None) -> None:
-        table.commit(batch, batch_version(batch_id), kind="upsert")
+        table.commit(batch, batch_version(batch_id), kind="upsert", fold_every=FOLD_EVERY)
 
     writer = sketches.writeStream.outputMode("update").foreachBatch(once_per_batch(table, apply))
     return _start(writer, checkpoint)
