@@ -15,6 +15,8 @@ CASES = {
     "normalize_text": (feed.normalize_text, feed.NORMALIZE_TEXT_SQL),
     "tokenize_normalized": (feed.tokenize_normalized, feed.TOKENIZE_NORMALIZED_SQL),
     "normalized_word_count": (feed.normalized_word_count, feed.NORMALIZED_WORD_COUNT_SQL),
+    "word_count_tsv": (feed.word_count_tsv, feed.WORD_COUNT_SQL),
+    "word_count_sorted_files": (feed.word_count_sorted_files, feed.WORD_COUNT_SQL),
     "producer_word_counts": (feed.producer_word_counts, feed.PRODUCER_WORD_COUNTS_SQL),
     "summed_producer_counts": (feed.summed_producer_counts, feed.WORD_COUNT_SQL),
     "daily_word_counts": (feed.daily_word_counts, feed.DAILY_WORD_COUNTS_SQL),
@@ -42,6 +44,7 @@ CASES = {
     "concurrent_delta_loads": (keyed.concurrent_delta_loads, keyed.APPLY_COUNT_DELTAS_SQL),
     "keyed_table_listing": (keyed.keyed_table_listing, keyed.KEYED_TABLE_LISTING_SQL),
     "keyed_table_count": (keyed.keyed_table_count, keyed.KEYED_TABLE_COUNT_SQL),
+    "keyed_table_export": (keyed.keyed_table_export, keyed.KEYED_TABLE_LISTING_SQL),
     "keyed_table_roundtrip": (keyed.keyed_table_roundtrip, keyed.KEYED_TABLE_SCAN_SQL),
     "export_totals_tsv": (keyed.export_totals_tsv, keyed.EXPORT_TOTALS_TSV_SQL),
 }

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.text import normalize, normalized_tokens, token_count, whitespace_tokens
 from wordmill.functions.time import utc_day, utc_hour, whole_seconds_between
-from wordmill.operators import counting, estimates
-from wordmill.session import shared_dir
+from wordmill.operators import counting, estimates, sinks
+from wordmill.session import new_run_dir, shared_dir
 from wordmill.sources.tables import read_table, spread
 
 CHECKPOINT_EVERY = 10_000  # tokens between vocabulary-size checkpoints of the Heaps fit
@@ -43,6 +43,20 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return counting.word_count(_feed(spark, data_dir))
 
 
+def word_count_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feed's word counts as ``word<TAB>cnt`` lines and parse them back."""
+    out = new_run_dir(spark, "tsv")
+    sinks.tsv_sink(word_count(spark, data_dir), out)
+    return sinks.read_tsv(spark, out)
+
+
+def word_count_sorted_files(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Write the feed's word counts as ``n`` byte-sorted files, each word in one; parse them back."""
+    out = new_run_dir(spark, "sorted-files")
+    sinks.partitioned_sorted_output(word_count(spark, data_dir), out, n)
+    return sinks.read_tsv(spark, out)
+
+
 def normalized_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized-token counts over all feed rows, the empty token included."""
     return counting.normalized_word_count(_feed(spark, data_dir))

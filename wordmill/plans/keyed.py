@@ -129,6 +129,11 @@ def keyed_table_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(f"{root}/listing").withColumnRenamed("value", "entry")
 
 
+def keyed_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored entry rendered as ``word  ->  cnt`` (column ``entry``), unordered."""
+    return sinks.listing(_totals(spark, data_dir))
+
+
 def keyed_table_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of entries (distinct words) of the stored table: ``n_entries``."""
     return _totals(spark, data_dir).agg(F.count(F.lit(1)).alias("n_entries"))
