@@ -138,11 +138,14 @@ def heaps_fit(spark: SparkSession, data_dir: str, every: int = CHECKPOINT_EVERY)
     """Fit ln V(n) = ln k + beta ln n, V(n) the vocabulary of the first n tokens in landing order.
 
     Token positions come from prefix sums at three levels: hours of landing, files
-    within an hour, lines within a file. Each word's first position is a grouped
-    minimum, and V at every ``every``-th token is a prefix sum over checkpoints. No
-    step orders the whole feed in one task.
+    within an hour, lines within a file, all computed on token counts rather than text.
+    Each word's first position is a grouped minimum, and V at every ``every``-th token
+    is a prefix sum over checkpoints. No step orders the whole feed in one task, and
+    the line text crosses the network once.
     """
-    lines = counting.distinct_lines(_feed(spark, data_dir)).withColumn("n_tok", token_count("line"))
+    feed = _feed(spark, data_dir)
+    lines = counting.distinct_lines(feed.select("feed_file", "line_no", "landed_at",
+                                                token_count("line").alias("n_tok")))
     # One row per file; written to the shared checkpoint folder so the offsets and the
     # token total below do not rerun the line pipeline.
     shared_dir(spark)
@@ -156,9 +159,12 @@ def heaps_fit(spark: SparkSession, data_dir: str, every: int = CHECKPOINT_EVERY)
                 .select("feed_file", (F.col("h_off") + F.sum("f_tok").over(in_hour) - F.col("f_tok"))
                         .alias("f_off")))
     in_file = Window.partitionBy("feed_file").orderBy("line_no")
-    placed = (lines.join(file_off, "feed_file")
-              .withColumn("l_off", F.col("f_off") + F.sum("n_tok").over(in_file) - F.col("n_tok")))
-    toks = (placed.select("l_off", F.posexplode(whitespace_tokens("line")).alias("p", "word"))
+    line_off = (lines.join(file_off, "feed_file")
+                .select("feed_file", "line_no",
+                        (F.col("f_off") + F.sum("n_tok").over(in_file) - F.col("n_tok")).alias("l_off")))
+    # Copies of a line get the same positions, so they cannot move a word's first position.
+    toks = (feed.select("feed_file", "line_no", "line").join(line_off, ["feed_file", "line_no"])
+            .select("l_off", F.posexplode(whitespace_tokens("line")).alias("p", "word"))
             .select((F.col("l_off") + F.col("p")).alias("pos"), "word"))
     first = toks.groupBy("word").agg(F.min("pos").alias("first_pos"))
     new_at = (first.groupBy((F.floor(F.col("first_pos") / every) + 1).cast("bigint").alias("k"))
@@ -177,11 +183,15 @@ def heaps_fit(spark: SparkSession, data_dir: str, every: int = CHECKPOINT_EVERY)
 
 
 def producer_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per producer: files, rows, repeated rows, resent files, tokens, missing clocks, span."""
+    """Per producer: files, rows, repeated rows, resent files, tokens, missing clocks, span.
+
+    Tokens are counted before the exchange, so the shuffle to distinct lines moves
+    numbers rather than line text.
+    """
     feed = _feed(spark, data_dir)
     per_line = (feed.groupBy("producer", "feed_file", "line_no")
                 .agg(F.count(F.lit(1)).alias("copies"),
-                     F.first("line").alias("line"),
+                     F.first(token_count("line")).alias("n_tok"),
                      F.sum(F.when(F.col("written_at").isNull(), 1).otherwise(0)).alias("n_null"),
                      F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed")))
     return (per_line.groupBy("producer").agg(
@@ -190,7 +200,7 @@ def producer_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("n_repeated_rows"),
         F.countDistinct(F.when(F.col("feed_file").endswith("-resent.log"), F.col("feed_file")))
         .alias("n_resent_files"),
-        F.sum(token_count("line")).cast("bigint").alias("n_tokens"),
+        F.sum("n_tok").cast("bigint").alias("n_tokens"),
         F.sum("n_null").cast("bigint").alias("n_null_written"),
         F.min("first_landed").alias("first_landed_at"),
         F.max("last_landed").alias("last_landed_at")))
@@ -221,11 +231,12 @@ def ingest_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_growth_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day: new normalized words, vocabulary so far, tokens of the day."""
-    toks = counting.tokenize_normalized(_feed(spark, data_dir), keep=["landed_at"]) \
-        .withColumn("day", utc_day("landed_at"))
-    first_day = toks.groupBy("word").agg(F.min("day").alias("day"))
+    toks = counting.tokenize_normalized(_feed(spark, data_dir).withColumn("day", utc_day("landed_at")),
+                                        keep=["day"])
+    per_word_day = toks.groupBy("word", "day").agg(F.count(F.lit(1)).alias("n"))
+    first_day = per_word_day.groupBy("word").agg(F.min("day").alias("day"))
     new_per_day = first_day.groupBy("day").agg(F.count(F.lit(1)).alias("n_new"))
-    tokens_per_day = toks.groupBy("day").agg(F.count(F.lit(1)).alias("n_tokens"))
+    tokens_per_day = per_word_day.groupBy("day").agg(F.sum("n").alias("n_tokens"))
     days = tokens_per_day.join(new_per_day, "day", "left").fillna(0, ["n_new"])
     grow = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.select("day", F.col("n_new").cast("bigint").alias("n_new"),
@@ -241,19 +252,25 @@ def resent_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     paired only with the earliest file of its group, and the pair is confirmed line by
     line with a join, so equal fingerprints never stand in for equal content.
     """
-    lines = counting.distinct_lines(_feed(spark, data_dir)).select("feed_file", "line_no", "line", "landed_at")
-    prints = (lines.groupBy("feed_file").agg(
+    feed = _feed(spark, data_dir)
+    per_line = (feed.select("feed_file", "line_no", "landed_at",
+                            F.xxhash64("line_no", "line").cast("decimal(38,0)").alias("h1"),
+                            F.hash("line", "line_no").cast("decimal(38,0)").alias("h2"))
+                .dropDuplicates(["feed_file", "line_no"]))
+    prints = per_line.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("n_lines"), F.max("landed_at").alias("landed_at"),
-        F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.hash("line", "line_no").cast("decimal(38,0)")).alias("h2")))
+        F.sum("h1").alias("h1"), F.sum("h2").alias("h2"))
     order = Window.partitionBy("n_lines", "h1", "h2").orderBy("landed_at", "feed_file")
-    ranked = prints.withColumn("original_file", F.first("feed_file").over(order)) \
-        .withColumn("original_landed", F.first("landed_at").over(order)) \
-        .where(F.col("feed_file") != F.col("original_file"))
-    a = lines.select("feed_file", "line_no", F.col("line").alias("l1"))
-    b = lines.select(F.col("feed_file").alias("original_file"), "line_no", F.col("line").alias("l2"))
-    matched = (ranked.select("feed_file", "original_file").join(a, "feed_file")
-               .join(b, ["original_file", "line_no"])
+    ranked = (prints.withColumn("original_file", F.first("feed_file").over(order))
+              .withColumn("original_landed", F.first("landed_at").over(order))
+              .where(F.col("feed_file") != F.col("original_file")))
+    pairs = ranked.select("feed_file", "original_file")
+    involved = pairs.select("feed_file").union(pairs.select(F.col("original_file").alias("feed_file")))
+    text = (feed.join(involved, "feed_file", "left_semi")
+            .select("feed_file", "line_no", "line").dropDuplicates(["feed_file", "line_no"]))
+    a = text.withColumnRenamed("line", "l1")
+    b = text.select(F.col("feed_file").alias("original_file"), "line_no", F.col("line").alias("l2"))
+    matched = (pairs.join(a, "feed_file").join(b, ["original_file", "line_no"])
                .groupBy("feed_file").agg(F.sum((F.col("l1") == F.col("l2")).cast("int")).alias("same")))
     return (ranked.join(matched, "feed_file").where(F.col("same") == F.col("n_lines"))
             .select("feed_file", "original_file", "n_lines",
