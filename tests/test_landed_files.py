@@ -135,3 +135,16 @@ def test_manifest_token_total_matches_readable_tokens(spark, small_dir, readable
     assert read_tokens == sum(len(reference.whitespace_tokens(t)) for *_, t in readable)
     assert all(r.n_lines == 0 and r.n_tokens == 0 for r in rows if r.status != "read")
     assert not any(r.had_bom for r in rows if r.status == "skipped_hidden")
+
+
+def test_duplicate_texts_match_plain_grouping(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    groups = {}
+    for fid, _, _, _, text in reference.readable_files(data_dir):
+        lines = reference.lines_of(text)
+        if lines:
+            groups.setdefault(tuple(lines), []).append(fid)
+    want = sorted((min(v), len(v), sorted(v)) for v in groups.values() if len(v) > 1)
+    got = sorted((r.first_file_id, r.n_files, list(r.file_ids))
+                 for r in file_jobs.duplicate_file_texts(spark, data_dir).collect())
+    assert got == want

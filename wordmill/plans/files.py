@@ -86,18 +86,23 @@ def duplicate_file_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of readable files with equal line sequences: ``first_file_id, n_files, file_ids``.
 
     Files are grouped by a SHA-256 of their lines joined with LF (line-end style and
-    byte-order mark do not matter), and every member is then compared in full with the
-    group's first file, so a group holds only files truly equal to it.
+    byte-order mark do not matter); only digests cross the network for that. Files of
+    groups with two or more members are then compared in full with the group's first
+    file, so a group holds only files truly equal to it.
     """
     readable = readable_files(_files(spark, data_dir))
     lines = split_lines("text")
     content = (readable.where(F.size(lines) > 0)
                .select("file_id", F.concat_ws("\n", lines).alias("content")))
-    keyed = content.withColumn("digest", F.sha2("content", 256))
-    firsts = keyed.groupBy("digest").agg(F.min("file_id").alias("first_file_id"))
-    firsts_content = keyed.select(F.col("file_id").alias("first_file_id"), F.col("content").alias("first_content"))
-    members = (keyed.join(firsts, "digest")
-               .join(firsts_content, "first_file_id")
+    digests = content.select("file_id", F.sha2("content", 256).alias("digest"),
+                             F.length("content").alias("n_chars"))
+    groups = (digests.groupBy("digest", "n_chars")
+              .agg(F.min("file_id").alias("first_file_id"), F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") >= 2))
+    candidates = digests.join(groups, ["digest", "n_chars"]).select("file_id", "first_file_id")
+    involved = content.join(candidates.select("file_id"), "file_id", "left_semi")
+    firsts = involved.select(F.col("file_id").alias("first_file_id"), F.col("content").alias("first_content"))
+    members = (candidates.join(involved, "file_id").join(firsts, "first_file_id")
                .where(F.col("content") == F.col("first_content")))
     return (members.groupBy("first_file_id")
             .agg(F.count(F.lit(1)).alias("n_files"), F.array_sort(F.collect_list("file_id")).alias("file_ids"))
@@ -113,9 +118,15 @@ def content_date_counts(files: DataFrame) -> DataFrame:
     return counting.count_tokens(toks, by=["day"])
 
 
-def write_counts_by_day(counts: DataFrame, path: str) -> None:
-    """Write counts partitioned by ``day``, replacing only the days present in ``counts``."""
-    (counts.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_counts_by_day(counts: DataFrame, path: str, writers_per_day: int = 8) -> None:
+    """Write counts partitioned by ``day``, replacing only the days present in ``counts``.
+
+    Each day is spread over up to ``writers_per_day`` tasks by a hash of the word, so a
+    day holding most of the rows is not written by one task, and no day gets more than
+    that many files.
+    """
+    spread_key = F.pmod(F.xxhash64("word"), F.lit(writers_per_day))
+    (counts.repartition("day", spread_key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 
