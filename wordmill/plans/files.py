@@ -118,15 +118,14 @@ def content_date_counts(files: DataFrame) -> DataFrame:
     return counting.count_tokens(toks, by=["day"])
 
 
-def write_counts_by_day(counts: DataFrame, path: str, writers_per_day: int = 8) -> None:
+def write_counts_by_day(counts: DataFrame, path: str) -> None:
     """Write counts partitioned by ``day``, replacing only the days present in ``counts``.
 
-    Each day is spread over up to ``writers_per_day`` tasks by a hash of the word, so a
-    day holding most of the rows is not written by one task, and no day gets more than
-    that many files.
+    The ``rebalance`` hint lets adaptive execution size the writer tasks from the data:
+    a day holding most of the rows is split over several tasks, and small days are
+    combined, so neither one huge task nor a flood of tiny files comes out.
     """
-    spread_key = F.pmod(F.xxhash64("word"), F.lit(writers_per_day))
-    (counts.repartition("day", spread_key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (counts.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 
