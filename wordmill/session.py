@@ -20,13 +20,18 @@ def build_session(master: str | None = None, app_name: str = "wordmill",
     """Return a session with the settings wordmill jobs expect.
 
     AQE stays on so shuffle partitions coalesce and skewed joins split at run time.
-    The session time zone is UTC because every timestamp in the tables is UTC.
+    The session time zone is UTC because every timestamp in the tables is UTC. Stream
+    state (running counts hold one entry per word) lives in RocksDB, off the JVM heap,
+    with changelog checkpoints so a batch uploads only what changed.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if master:
