@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordmill.functions.text import normalize, normalized_tokens, token_count, whitespace_tokens
+from wordmill.functions.text import normalize, token_count, whitespace_tokens
 from wordmill.functions.time import utc_day, utc_hour, whole_seconds_between
 from wordmill.operators import counting, estimates, sinks
 from wordmill.session import new_run_dir, shared_dir
