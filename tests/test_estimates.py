@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from tests import reference
+from tests import plain_rules as rules
 from wordmill.plans import feed
 
 
@@ -19,12 +19,12 @@ def scale_dir(data_root):
 
 @pytest.fixture(scope="module")
 def feed_rows(scale_dir):
-    return reference.read_rows(scale_dir, "line_feed", "producer, line, landed_at")
+    return rules.read_rows(scale_dir, "line_feed", "producer, line, landed_at")
 
 
 @pytest.fixture(scope="module")
 def exact_counts(feed_rows):
-    return Counter(w for _, line, _ in feed_rows for w in reference.whitespace_tokens(line))
+    return Counter(w for _, line, _ in feed_rows for w in rules.whitespace_tokens(line))
 
 
 def test_vocabulary_size_within_two_percent(spark, scale_dir, exact_counts):
@@ -35,7 +35,7 @@ def test_vocabulary_size_within_two_percent(spark, scale_dir, exact_counts):
 def test_distinct_per_producer_within_five_percent(spark, scale_dir, feed_rows):
     exact = {}
     for producer, line, _ in feed_rows:
-        exact.setdefault(producer, set()).update(reference.whitespace_tokens(line))
+        exact.setdefault(producer, set()).update(rules.whitespace_tokens(line))
     got = {r.producer: r.n_words_estimate for r in feed.approx_distinct_words_per_producer(spark, scale_dir).collect()}
     assert set(got) == set(exact)
     for p, words in exact.items():
@@ -45,7 +45,7 @@ def test_distinct_per_producer_within_five_percent(spark, scale_dir, feed_rows):
 def test_distinct_per_day_within_five_percent(spark, scale_dir, feed_rows):
     exact = {}
     for _, line, landed in feed_rows:
-        exact.setdefault(landed.date(), set()).update(reference.normalized_tokens(line))
+        exact.setdefault(landed.date(), set()).update(rules.normalized_tokens(line))
     got = {r.day: r.n_words_estimate for r in feed.approx_distinct_words_per_day(spark, scale_dir).collect()}
     assert set(got) == set(exact)
     for d, words in exact.items():

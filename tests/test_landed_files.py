@@ -10,7 +10,7 @@ from datetime import datetime
 import pytest
 
 
-from tests import reference
+from tests import plain_rules as rules
 from wordmill.plans import files as file_jobs
 from wordmill.sources.files import file_lines, read_text_folder
 
@@ -38,8 +38,8 @@ def test_file_lines_follow_reader_rules(made_up):
     got = Counter((r.path, r.line) for r in file_lines(made_up).collect())
     want = Counter()
     for _, p, b in MADE_UP_FILES:
-        if not reference.hidden(p):
-            for line in reference.lines_of(reference.decoded(p, b)):
+        if not rules.hidden(p):
+            for line in rules.lines_of(rules.decoded(p, b)):
                 want[(p, line)] += 1
     assert got == want
     assert sorted(line for p, line in got.elements() if p.endswith("a.txt")) == ["", "a b", "c", "d", "e"]
@@ -76,40 +76,40 @@ def test_duplicate_texts_ignore_line_ends_and_bom(spark, made_up, monkeypatch):
 
 @pytest.fixture(scope="module")
 def readable(small_dir):
-    return reference.readable_files(small_dir)
+    return rules.readable_files(small_dir)
 
 
 
 
 def test_text_scan(spark, small_dir, readable):
     got = Counter((r.path, r.line) for r in file_jobs.text_scan(spark, small_dir).collect())
-    want = Counter((p, line) for _, _, p, _, t in readable for line in reference.lines_of(t))
+    want = Counter((p, line) for _, _, p, _, t in readable for line in rules.lines_of(t))
     assert got == want
 
 
 def test_file_word_counts(spark, small_dir, readable):
     got = {(r.file_id, r.word): r.cnt for r in file_jobs.file_word_counts(spark, small_dir).collect()}
-    want = Counter((fid, w) for fid, _, _, _, t in readable for w in reference.whitespace_tokens(t))
+    want = Counter((fid, w) for fid, _, _, _, t in readable for w in rules.whitespace_tokens(t))
     assert got == dict(want)
 
 
 def test_word_count_by_source_kind(spark, small_dir, readable):
-    kinds = dict(reference.read_rows(small_dir, "source_dirs", "source_id, kind"))
+    kinds = dict(rules.read_rows(small_dir, "source_dirs", "source_id, kind"))
     got = {(r.kind, r.word): r.cnt for r in file_jobs.word_count_by_source_kind(spark, small_dir).collect()}
-    want = Counter((kinds.get(sid), w) for _, sid, _, _, t in readable for w in reference.whitespace_tokens(t))
+    want = Counter((kinds.get(sid), w) for _, sid, _, _, t in readable for w in rules.whitespace_tokens(t))
     assert got == dict(want)
 
 
 def test_counts_by_content_date(spark, small_dir, readable):
     got = {(str(r.day), r.word): r.cnt for r in file_jobs.counts_by_content_date(spark, small_dir).collect()}
     want = Counter(("-".join(p.split("/")[-4:-1]), w) for _, _, p, _, t in readable
-                   for w in reference.whitespace_tokens(t))
+                   for w in rules.whitespace_tokens(t))
     assert got == dict(want)
 
 
 def test_incremental_word_count_adds_to_stored_totals(spark, small_dir, readable):
-    want = Counter(dict(reference.read_rows(small_dir, "word_totals", "word, cnt")))
-    want.update(w for *_, t in readable for w in reference.whitespace_tokens(t))
+    want = Counter(dict(rules.read_rows(small_dir, "word_totals", "word, cnt")))
+    want.update(w for *_, t in readable for w in rules.whitespace_tokens(t))
     got = {r.word: r.cnt for r in file_jobs.incremental_word_count(spark, small_dir).collect()}
     assert got == dict(want)
 
@@ -121,7 +121,7 @@ def test_resumable_load_equals_one_load(spark, small_dir):
 
 
 def test_vocabulary_build(spark, small_dir, readable):
-    words = {w for *_, t in readable for line in reference.lines_of(t) for w in reference.normalized_tokens(line)}
+    words = {w for *_, t in readable for line in rules.lines_of(t) for w in rules.normalized_tokens(line)}
     want = {w: 1 for w in words}
     want["test"] = 1993
     got = {r.word: r.cnt for r in file_jobs.vocabulary_build(spark, small_dir).collect()}
@@ -130,9 +130,9 @@ def test_vocabulary_build(spark, small_dir, readable):
 
 def test_manifest_token_total_matches_readable_tokens(spark, small_dir, readable):
     rows = file_jobs.file_landing_manifest(spark, small_dir).collect()
-    assert len(rows) == len(reference.read_rows(small_dir, "text_files", "file_id"))
+    assert len(rows) == len(rules.read_rows(small_dir, "text_files", "file_id"))
     read_tokens = sum(r.n_tokens for r in rows if r.status == "read")
-    assert read_tokens == sum(len(reference.whitespace_tokens(t)) for *_, t in readable)
+    assert read_tokens == sum(len(rules.whitespace_tokens(t)) for *_, t in readable)
     assert all(r.n_lines == 0 and r.n_tokens == 0 for r in rows if r.status != "read")
     assert not any(r.had_bom for r in rows if r.status == "skipped_hidden")
 
@@ -140,8 +140,8 @@ def test_manifest_token_total_matches_readable_tokens(spark, small_dir, readable
 def test_duplicate_texts_match_plain_grouping(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.1")
     groups = {}
-    for fid, _, _, _, text in reference.readable_files(data_dir):
-        lines = reference.lines_of(text)
+    for fid, _, _, _, text in rules.readable_files(data_dir):
+        lines = rules.lines_of(text)
         if lines:
             groups.setdefault(tuple(lines), []).append(fid)
     want = sorted((min(v), len(v), sorted(v)) for v in groups.values() if len(v) > 1)

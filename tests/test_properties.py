@@ -9,7 +9,7 @@ from datetime import date
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests import reference
+from tests import plain_rules as rules
 from wordmill.operators import counting, merges, sinks
 from wordmill.plans import files as file_jobs
 from wordmill.plans import keyed
@@ -28,12 +28,12 @@ def as_dict(df):
 @given(lines=st.lists(line_text, max_size=12), parts=st.integers(1, 5))
 def test_counts_do_not_depend_on_partitioning_and_sum_to_tokens(spark, lines, parts):
     df = spark.createDataFrame([(x,) for x in lines], "line STRING")
-    want = Counter(w for x in lines for w in reference.whitespace_tokens(x))
+    want = Counter(w for x in lines for w in rules.whitespace_tokens(x))
     assert as_dict(counting.word_count(df.repartition(parts))) == dict(want)
     shards = counting.shard_word_counts(df.withColumn("s", df.line.substr(1, 1)), "s")
     assert as_dict(counting.sum_by_key(shards)) == dict(want)
     normalized = as_dict(counting.normalized_word_count(df.repartition(parts)))
-    assert sum(normalized.values()) == sum(len(reference.normalized_tokens(x)) for x in lines)
+    assert sum(normalized.values()) == sum(len(rules.normalized_tokens(x)) for x in lines)
 
 
 deltas = st.lists(st.tuples(st.sampled_from(["a", "b", ""]), st.integers(-3, 9)), max_size=8)

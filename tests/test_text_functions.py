@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference
+from tests import plain_rules as rules
 from wordmill.functions.text import normalize, normalized_tokens, token_count, whitespace_tokens
 
 CASES = [
@@ -36,14 +36,14 @@ def tokenized(spark):
 @pytest.mark.parametrize("i", range(len(CASES)))
 def test_whitespace_tokens(tokenized, i):
     line, ws, _ = CASES[i]
-    assert tokenized[i].ws == ws == reference.whitespace_tokens(line)
+    assert tokenized[i].ws == ws == rules.whitespace_tokens(line)
     assert tokenized[i].n == len(ws)
 
 
 @pytest.mark.parametrize("i", range(len(CASES)))
 def test_normalized_tokens(tokenized, i):
     line, _, nt = CASES[i]
-    assert tokenized[i].nt == nt == reference.normalized_tokens(line)
+    assert tokenized[i].nt == nt == rules.normalized_tokens(line)
 
 
 def test_normalization_is_idempotent(spark, tokenized):

@@ -148,7 +148,7 @@ def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
 
     ``batch_id, n_rows, n_tokens`` (from the ``ingest`` observed metric when the plan
     publishes one), ``seconds`` of wall-clock time and ``tokens_per_second``. Only the
-    query's progress records, a few numbers per batch, pass through the driver.
+    query's progress records, a few numbers per batch, pass through the Spark driver.
     """
     rows = []
     for p in query.recentProgress:
