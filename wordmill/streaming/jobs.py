@@ -1,9 +1,11 @@
 """Streaming jobs over landed feed chunks, change streams and text-file folders.
 
 Each ``start_*`` function declares the streaming plan and starts it; the caller waits
-for it (``awaitTermination``) and reads the job's table afterwards. Running counts are
-kept in Spark's state store (RocksDB-backed when the session enables it), so each
-micro-batch emits only the keys it changed and commits just those rows.
+for it (``awaitTermination``) and reads the job's table afterwards. Counts are kept in
+the job's versioned table, one additive layer per micro-batch, so a batch writes only
+what it counted; Spark's state store (RocksDB-backed when the session enables it) holds
+only what must be remembered between batches, such as recently landed lines for
+deduplication and per-hour sketches.
 """
 
 from __future__ import annotations
@@ -55,20 +57,19 @@ def start_running_counts(tokens: DataFrame, key: list[str], table: VersionedTabl
                          initial: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep ``cnt`` per ``key`` = starting count (0 if absent) + occurrences in the stream.
 
-    ``tokens`` is a stream with the ``key`` columns. The state store holds the running
-    stream counts; every batch commits, as an upsert, the new totals of the keys it
-    changed. ``initial`` rows become version 0 of ``table`` on the first run.
+    ``tokens`` is a stream with the ``key`` columns; ``initial`` rows become version 0
+    of ``table`` on the first run. Counts add up, so each batch commits only its own
+    counts as an additive layer: a batch costs what it holds, never a pass over the
+    stored totals, and the table itself is the durable state. Every ``FOLD_EVERY``
+    batches the layers are folded into a snapshot.
     """
     ensure_started(table, initial)
-    start = table.read(0)
-    running = tokens.groupBy(*key).agg(F.count(F.lit(1)).alias("running"))
 
     def apply(batch: DataFrame, batch_id: int, previous: int | None) -> None:
-        totals = (batch.join(start, key, "left")
-                  .select(*key, (F.coalesce(F.col("cnt"), F.lit(0)) + F.col("running")).alias("cnt")))
-        table.commit(totals, batch_version(batch_id), kind="upsert", fold_every=FOLD_EVERY)
+        delta = batch.groupBy(*key).agg(F.count(F.lit(1)).alias("cnt"))
+        table.commit(delta, batch_version(batch_id), kind="add", fold_every=FOLD_EVERY)
 
-    writer = running.writeStream.outputMode("update").foreachBatch(once_per_batch(table, apply))
+    writer = tokens.writeStream.foreachBatch(once_per_batch(table, apply))
     return _start(writer, checkpoint, available_now)
 
 
