@@ -89,3 +89,16 @@ def test_no_python_in_feed_plans(spark, small_dir):
                 feed.heaps_fit, feed.approx_vocabulary_size):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan, job.__name__
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scans_read_only_needed_columns_and_push_filters(spark, small_dir):
+    wc = _plan(feed.word_count(spark, small_dir))
+    assert "ReadSchema: struct<line:string>" in wc or "struct<line:string>" in wc
+    merged = _plan(keyed.merge_add(spark, small_dir))
+    assert "IsNotNull(word)" in merged and "IsNotNull(cnt)" in merged
+    late = _plan(feed.late_feed_files(spark, small_dir))
+    assert "line:" not in late.split("ReadSchema")[-1].split("\n")[0]
