@@ -184,3 +184,31 @@ def test_folding_layers_keeps_the_table(spark, scratch):
             t.commit(spark.createDataFrame(rows, KEYED), v, kind=kind, fold_every=2)
         assert as_dict(t.read()) == want
         assert [t.commit_info(v)["kind"] for v in t.versions()] == ["snapshot", kind, "snapshot", kind]
+
+
+def test_losing_writer_rebases_and_keeps_both_updates(spark, scratch):
+    from datetime import datetime
+
+    from wordmill.plans import keyed
+
+    schema = "batch_id BIGINT, shard STRING, word STRING, cnt BIGINT, sent_at TIMESTAMP"
+    t = datetime(2026, 1, 1)
+    mine = spark.createDataFrame([(1, "s", "a", 2, t), (1, "s", "b", 1, t)], schema)
+    theirs = spark.createDataFrame([(2, "s", "a", 10, t)], schema)
+    root = os.path.join(scratch, "t")
+
+    class Racing(VersionedTable):
+        """Lets another job commit first, the moment this one tries to commit."""
+        raced = False
+
+        def commit(self, df, version, **kw):
+            if not Racing.raced:
+                Racing.raced = True
+                keyed.apply_deltas_versioned(VersionedTable(spark, root), theirs)
+            return super().commit(df, version, **kw)
+
+    VersionedTable(spark, root).commit(spark.createDataFrame([("a", 1)], KEYED), 0)
+    keyed.apply_deltas_versioned(Racing(spark, root), mine)
+    table = VersionedTable(spark, root)
+    assert as_dict(table.read()) == {"a": 13, "b": 1}
+    assert table.latest() == 2 and table.applied_inline_ids() == {1, 2}
