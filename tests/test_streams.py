@@ -34,6 +34,7 @@ def test_running_counts_vocabulary_and_metrics_survive_restarts(spark, scratch):
     landing = os.path.join(scratch, "landing")
     counts = VersionedTable(spark, os.path.join(scratch, "counts"))
     vocab = VersionedTable(spark, os.path.join(scratch, "vocab"), schema=jobs.VOCABULARY_SCHEMA)
+    observed = VersionedTable(spark, os.path.join(scratch, "observed"))
     known = spark.createDataFrame([("known",)], "word STRING")
     steps = [["a b a"], ["b c", "known"], []]
     expected_counts = [{"a": 2, "b": 1}, {"a": 2, "b": 2, "c": 1, "known": 1}]
@@ -45,10 +46,14 @@ def test_running_counts_vocabulary_and_metrics_survive_restarts(spark, scratch):
                                         os.path.join(scratch, "ck-counts")))
         run(jobs.start_vocabulary_stream(jobs.table_stream(spark, landing, "line_feed"), known, vocab,
                                          os.path.join(scratch, "ck-vocab")))
+        run(jobs.start_observed_counts(jobs.table_stream(spark, landing, "line_feed"), observed,
+                                       os.path.join(scratch, "ck-observed")))
         got = {r.word: r.cnt for r in counts.read().collect()}
         assert got == expected_counts[min(step, 1)]
     assert sorted(r.word for r in vocab.read().collect()) == ["a", "b", "c"]
-    totals = jobs.ingest_totals(spark, vocab).first()
+    words = vocab.read().collect()
+    assert len(words) == len({r.word for r in words})
+    totals = jobs.ingest_totals(spark, observed).first()
     assert (totals.n_lines, totals.n_tokens) == (1 + 2 * 2, 3 + 2 * 3)
 
 

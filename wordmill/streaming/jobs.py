@@ -115,35 +115,68 @@ def start_vocabulary_stream(feed: DataFrame, known: DataFrame, table: VersionedT
                             checkpoint: str) -> StreamingQuery:
     """Append each normalized token the first time it appears, unless it is ``known``.
 
-    ``first_landed_at`` is the earliest landing time of a line holding the word. Each
-    batch also observes ``n_lines`` and ``n_tokens``: they are published as the stream's
-    observed metrics and stored with the batch's commit, so totals survive restarts.
+    The state store keeps, per word, its earliest landing time and the timestamps of
+    the first and the latest micro-batch that held it (``current_timestamp`` is fixed
+    per batch and kept across replays). A word is new in a batch exactly when both are
+    that batch's, so no batch has to look at the words emitted before it.
+    ``first_landed_at`` is the earliest landing time of a line holding the word.
+    """
+    ensure_started(table, None)
+    known_words = known.select("word").distinct()
+    words = (feed.select("landed_at", F.explode(normalized_tokens("line")).alias("word"),
+                         F.current_timestamp().alias("batch_at"))
+             .groupBy("word").agg(F.min("landed_at").alias("first_landed_at"),
+                                  F.min("batch_at").alias("first_batch"),
+                                  F.max("batch_at").alias("last_batch")))
+
+    def apply(batch: DataFrame, batch_id: int, previous: int | None) -> None:
+        new = (batch.where(F.col("first_batch") == F.col("last_batch"))
+               .select("word", "first_landed_at").join(known_words, "word", "left_anti"))
+        table.commit(new, batch_version(batch_id), kind="append", fold_every=FOLD_EVERY)
+
+    writer = words.writeStream.outputMode("update").foreachBatch(once_per_batch(table, apply))
+    return _start(writer, checkpoint)
+
+
+def start_observed_counts(feed: DataFrame, table: VersionedTable, checkpoint: str) -> StreamingQuery:
+    """Running normalized-token counts, with ingest metrics observed beside the flow.
+
+    Each batch observes ``n_lines`` and ``n_tokens`` while its tokens are counted; the
+    stream publishes them as the observed metric ``ingest`` of every batch, and each
+    commit stores its batch's values, so totals survive stops and restarts exactly.
     """
     ensure_started(table, None)
     published = feed.observe("ingest", F.count(F.lit(1)).alias("n_lines"),
                              F.sum(F.size(normalized_tokens("line"))).alias("n_tokens"))
-    known_words = known.select("word").distinct()
 
     def apply(batch: DataFrame, batch_id: int, previous: int | None) -> None:
         seen = Observation(f"ingest-{batch_id}")
         lines = batch.observe(seen, F.count(F.lit(1)).alias("n_lines"),
                               F.sum(F.size(normalized_tokens("line"))).alias("n_tokens"))
-        firsts = (lines.select("landed_at", F.explode(normalized_tokens("line")).alias("word"))
-                  .groupBy("word").agg(F.min("landed_at").alias("first_landed_at")))
-        emitted = table.read(previous).select("word")
-        new = firsts.join(known_words, "word", "left_anti").join(emitted, "word", "left_anti")
+        counts = (lines.select(F.explode(normalized_tokens("line")).alias("word"))
+                  .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
 
         def metrics() -> dict:
             got = seen.get
             return {"n_lines": int(got.get("n_lines") or 0), "n_tokens": int(got.get("n_tokens") or 0)}
 
-        table.commit(new, batch_version(batch_id), kind="append", meta_after_write=metrics,
+        table.commit(counts, batch_version(batch_id), kind="add", meta_after_write=metrics,
                      fold_every=FOLD_EVERY)
 
     writer = published.writeStream.foreachBatch(once_per_batch(table, apply))
     return _start(writer, checkpoint)
 
 
+def ingest_totals(spark: SparkSession, table: VersionedTable) -> DataFrame:
+    """Lines and normalized tokens ingested over all committed batches: ``n_lines, n_tokens``."""
+    lines = tokens = 0
+    for v in table.versions():
+        meta = table.commit_info(v).get("meta", {})
+        lines += meta.get("n_lines", 0)
+        tokens += meta.get("n_tokens", 0)
+    return spark.createDataFrame([(lines, tokens)], "n_lines BIGINT, n_tokens BIGINT")
+
+
 def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
     """Per micro-batch ingest rate of a finished or running query, like a progress ticker.
 
@@ -162,16 +195,6 @@ def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
                                        "tokens_per_second DOUBLE, started STRING")
 
 
-def ingest_totals(spark: SparkSession, table: VersionedTable) -> DataFrame:
-    """Lines and normalized tokens ingested over all committed batches: ``n_lines, n_tokens``."""
-    lines = tokens = 0
-    for v in table.versions():
-        meta = table.commit_info(v).get("meta", {})
-        lines += meta.get("n_lines", 0)
-        tokens += meta.get("n_tokens", 0)
-    return spark.createDataFrame([(lines, tokens)], "n_lines BIGINT, n_tokens BIGINT")
-
-
 # -- hourly counts with a lateness allowance ------------------------------------------------
 
 HOURLY_SCHEMA = "window_start TIMESTAMP, word STRING, cnt BIGINT"
