@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.text import normalized_tokens, token_count, whitespace_tokens
 from wordmill.operators import counting, merges, sinks
-from wordmill.session import new_run_dir
+from wordmill.session import new_run_dir, shared_dir
 from wordmill.sources.files import (
     BOM, file_lines, is_compressed, is_hidden, raw_text, read_text_folder, readable_files,
     split_lines, strip_bom,
@@ -148,19 +148,24 @@ def word_count_to_files(spark: SparkSession, input_dir: str, output_dir: str, n_
 
 # -- jobs on a stored table -------------------------------------------------------------
 
+LOAD_FOLD_EVERY = 16  # additive load layers a stored table stacks before a load writes a snapshot
+
+
 def add_file_counts(table: VersionedTable, files: DataFrame, file_ids: DataFrame | None = None) -> int:
-    """Add the word counts of ``files`` to the latest version and commit the next one.
+    """Add the word counts of ``files`` to the stored table as its next version.
 
-    The stored table is the latest committed version (empty if none); half-written
-    versions of failed runs are never read. ``file_ids`` are recorded as applied.
+    The version is an additive layer of this load's counts, so a load writes what it
+    adds, and readers see the latest complete version (empty if none) plus nothing
+    half-written. ``file_ids`` are recorded as applied. If another writer claims the
+    version first, the same layer is committed as the following one.
     """
+    shared_dir(table.spark)  # checkpoint() below needs the shared folder
+    counts = landed_word_count(files).checkpoint()
     while True:
         base_version = table.latest()
-        base = table.read(base_version) if base_version is not None else table.empty()
-        nxt = merges.merge_add(base, landed_word_count(files))
         try:
-            return table.commit(nxt, (base_version if base_version is not None else -1) + 1,
-                                ids=file_ids, meta={"job": "add_file_counts"})
+            return table.commit(counts, (base_version if base_version is not None else -1) + 1, kind="add",
+                                ids=file_ids, fold_every=LOAD_FOLD_EVERY, meta={"job": "add_file_counts"})
         except CommitConflict:
             continue
 

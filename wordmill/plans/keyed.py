@@ -158,20 +158,24 @@ def export_totals_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- versioned jobs on deltas --------------------------------------------------------------
 
+LOAD_FOLD_EVERY = 16  # additive load layers a stored table stacks before a load writes a snapshot
+
+
 def apply_deltas_versioned(table: VersionedTable, deltas: DataFrame, quarantine_path: str | None = None,
                            max_attempts: int = 20) -> int:
     """Add the counted deltas of batches not yet in ``table`` and commit a new version.
 
-    Invalid rows go to ``quarantine_path`` with their reason. The applied batch ids are
-    recorded with the version, so a rerun adds nothing. When another writer commits
-    first, the job rebases on that version and tries again. Returns the version.
+    Invalid rows go to ``quarantine_path`` with their reason. The version is an
+    additive layer holding one row per word of the new batches, so a load writes what
+    it adds rather than the whole table. The applied batch ids are recorded with it,
+    so a rerun adds nothing. When another writer commits first, the job checks which
+    of its batches are still missing and claims the next version. Returns the version.
     """
     shared_dir(table.spark)  # checkpoint() below needs the shared folder
     if quarantine_path:
         merges.delta_quarantine(deltas).write.mode("append").parquet(quarantine_path)
     counted = merges.counted_deltas(deltas)
-    per_batch_word = counted.groupBy("batch_id", "word").agg(F.sum("cnt").alias("cnt"))
-    per_batch_word = per_batch_word.checkpoint()
+    per_batch_word = counted.groupBy("batch_id", "word").agg(F.sum("cnt").alias("cnt")).checkpoint()
     batch_ids = [r.batch_id for r in per_batch_word.select("batch_id").distinct().collect()]
     for _ in range(max_attempts):
         base_version = table.latest()
@@ -179,12 +183,11 @@ def apply_deltas_versioned(table: VersionedTable, deltas: DataFrame, quarantine_
         todo = [b for b in batch_ids if b not in done]
         if not todo:
             return base_version if base_version is not None else -1
-        delta = per_batch_word.where(F.col("batch_id").isin(todo)).select("word", "cnt")
-        base = table.read(base_version) if base_version is not None else table.empty()
-        nxt = merges.merge_add(base, delta)
+        delta = (per_batch_word.where(F.col("batch_id").isin(todo))
+                 .groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt")))
         try:
-            return table.commit(nxt, (base_version if base_version is not None else -1) + 1,
-                                inline_ids=sorted(done | set(todo)),
+            return table.commit(delta, (base_version if base_version is not None else -1) + 1, kind="add",
+                                inline_ids=sorted(done | set(todo)), fold_every=LOAD_FOLD_EVERY,
                                 meta={"job": "apply_count_deltas", "batches": todo})
         except CommitConflict:
             continue
