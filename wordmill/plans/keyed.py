@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import threading
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.operators import merges, sinks
@@ -112,10 +112,13 @@ def keyed_table_scan(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def list_keyed_table(table: DataFrame, out_path: str) -> int:
-    """Write ``word  ->  cnt`` lines to ``out_path`` and return the number of entries."""
-    entries = sinks.listing(table)
-    entries.write.mode("errorifexists").text(out_path)
-    n = table.count()
+    """Write ``word  ->  cnt`` lines to ``out_path`` and return the number of entries.
+
+    The entries are counted while they are written, in the same pass.
+    """
+    written = Observation("listing")
+    sinks.listing(table).observe(written, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").text(out_path)
+    n = int(written.get.get("n") or 0)
     log.info("keyed table holds %d entries", n)
     return n
 
