@@ -92,3 +92,30 @@ def test_vocabulary_merges_are_idempotent(spark):
     once = merges.insert_if_absent(table, words)
     assert as_dict(once) == {"test": 1993, "x": 1}
     assert as_dict(merges.insert_if_absent(once, words)) == as_dict(once)
+
+
+def test_batch_stored_and_streamed_counts_agree_from_empty(spark, scratch):
+    from datetime import datetime
+
+    from wordmill.sources.tables import SCHEMAS
+    from wordmill.streaming import jobs
+
+    # Made-up lines, with repeats and separator variety.
+    lines = ["the cat the", 'The "cat" the', "", "  a\tb\fc  ", "the"]
+    batch = as_dict(counting.word_count(spark.createDataFrame([(x,) for x in lines], "line STRING")))
+
+    stored = VersionedTable(spark, os.path.join(scratch, "stored"))
+    text = "\n".join(lines).encode()
+    files = spark.createDataFrame([(1, 1, "in/f.txt", datetime(2026, 1, 1), bytearray(text))],
+                                  "file_id BIGINT, source_id BIGINT, path STRING, landed_at TIMESTAMP, body BINARY")
+    file_jobs.add_file_counts(stored, files)
+
+    feed_rows = [("f", i + 1, "p", x, datetime(2026, 1, 1), datetime(2026, 1, 1)) for i, x in enumerate(lines)]
+    landing = os.path.join(scratch, "landing")
+    spark.createDataFrame(feed_rows, SCHEMAS["line_feed"]).write.parquet(os.path.join(landing, "r0"))
+    streamed = VersionedTable(spark, os.path.join(scratch, "streamed"))
+    jobs.start_token_increments(jobs.table_stream(spark, landing, "line_feed"), streamed,
+                                os.path.join(scratch, "ck")).awaitTermination()
+
+    assert batch == as_dict(stored.read()) == as_dict(streamed.read())
+    assert batch == {"the": 4, "cat": 1, "The": 1, '"cat"': 1, "a": 1, "b": 1, "c": 1}
