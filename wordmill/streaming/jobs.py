@@ -224,8 +224,8 @@ def start_hourly_counts(feed: DataFrame, table: VersionedTable, closed: Versione
         floor = F.greatest(F.col("before"), F.lit(prev_max).cast("bigint"))
         kept = lines_us.join(before, "landed_at").where(
             floor.isNull() | (F.col("w") >= floor - F.lit(allowance_micros)))
-        counts = (kept.select(F.timestamp_micros(F.col("w") - F.pmod("w", F.lit(MICROS_PER_HOUR))).alias("window_start"),
-                              F.explode(whitespace_tokens("line")).alias("word"))
+        hour_start = F.timestamp_micros(F.col("w") - F.pmod("w", F.lit(MICROS_PER_HOUR)))
+        counts = (kept.select(hour_start.alias("window_start"), F.explode(whitespace_tokens("line")).alias("word"))
                   .groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("cnt"))).cache()
         batch_max = lines_us.agg(F.max("w")).first()[0]
         known = [x for x in (prev_max, batch_max) if x is not None]
@@ -239,12 +239,14 @@ def start_hourly_counts(feed: DataFrame, table: VersionedTable, closed: Versione
             if low is not None:
                 closing = closing & (end > F.lit(low))
             so_far = table.read(previous).unionByName(counts)
-            done = so_far.where(closing).groupBy("window_start", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+            done = (so_far.where(closing).groupBy("window_start", "word")
+                    .agg(F.sum("cnt").cast("bigint").alias("cnt")))
             try:
                 closed.commit(done, version, kind="append", fold_every=FOLD_EVERY)
             except CommitConflict:
                 pass  # emitted before a restart; the table commit below was still missing
-        table.commit(counts, version, kind="add", meta={"max_written_us": new_max}, fold_every=FOLD_EVERY)
+        table.commit(counts, version, kind="add", meta={"max_written_us": new_max},
+                     fold_every=FOLD_EVERY)
         counts.unpersist()
 
     writer = lines.writeStream.foreachBatch(once_per_batch(table, apply))
