@@ -146,6 +146,6 @@ def apply_change_log(table: DataFrame, updates: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("cnt").cast("bigint").alias("added")))
     changed = (anchors.join(adds, "word", "left")
                .select("word", (F.col("anchor_val") + F.coalesce("added", F.lit(0))).cast("bigint")
-                       .alias("cnt")))
-    kept = table.join(changed.select("word"), "word", "left_anti")
-    return kept.unionByName(changed)
+                       .alias("new_cnt")))
+    return (table.join(changed, "word", "full_outer")
+            .select("word", F.coalesce(F.col("new_cnt"), F.col("cnt")).alias("cnt")))
