@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordmill.llm.storage import located, stored
+from wordmill.llm.storage import filed, located, stored
 from wordmill.session import new_run_dir
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -113,7 +113,7 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
     an empty one. The longest original stays, then the smallest doc_id (a null id last);
     of identical rows the first one stored stays. An empty table gives no rows.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, filed(docs)
     prints = stored(fingerprints(docs, digest), "fingerprints")
     state = new_run_dir(spark, "copy-state")
     stream = spark.readStream.schema(prints.schema).parquet(prints.inputFiles()[0].rpartition("/")[0])
@@ -132,6 +132,14 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
         ((keep["file"] == F.col("file")) & (keep["row"] == F.col("row"))).alias("kept"))
 
 
+def without_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``exact_copies`` doesn't keep; all columns stay."""
+    docs = filed(docs)
+    copies = exact_copies(docs).where("not kept").select(F.col("file").alias("_file"), F.col("row").alias("_row"))
+    return located(docs, *docs.columns, file="_file", row="_row").join(copies, ["_file", "_row"], "left_anti").select(
+        docs.columns)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays and the size of its group."""
     copies = exact_copies(spark.read.parquet(f"{data_dir}/documents.parquet"))

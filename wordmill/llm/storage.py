@@ -20,14 +20,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def located(df: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` plus ``file`` and ``row``: where each row lies in storage.
-
-    Rows that come straight from files are located where they are; anything else is
-    written to the shared folder first. Repeated rows get different locations.
-    """
-    where = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+def filed(df: DataFrame) -> DataFrame:
+    """``df`` itself if its rows come straight from files, else a stored copy."""
     try:
-        return df.select(*columns, *where)
+        df.select("_metadata.row_index")
+        return df
     except AnalysisException:
-        return stored(df.select(*columns), "located").select(*columns, *where)
+        return stored(df, "filed")
+
+
+def located(df: DataFrame, *columns: str, file: str = "file", row: str = "row") -> DataFrame:
+    """``columns`` of a filed table plus where each row lies, so that repeated rows differ."""
+    return df.select(*columns, F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row))
