@@ -12,11 +12,13 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.llm.components import components
@@ -26,8 +28,12 @@ from wordmill.llm.words import mixed, word_hashes
 #: Documents multiplied by a task at once are at most two shares of this many.
 SHARE = 512
 COLUMNS = 4096
-#: Column blocks beyond those needed; a document may have so many empty ones.
-SPARE = 1
+AGREEING = 30
+#: Documents with an equal block are paired up to this number; beyond it each is tied to the first.
+PAIRED = 256
+BINS = 64
+#: Slots that count how many documents hold an n-gram, and the parts they are added up in.
+SLOTS, PARTS = 1 << 22, 64
 
 
 def ngram_set(text: str | None, n: int) -> np.ndarray:
@@ -51,40 +57,116 @@ def largest_size(kind: int, percent: int) -> int:
     return int((percent / 100) ** -(kind + 1) * (1 + 1e-6)) + 1
 
 
-def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+@cache
+def column_blocks(kind: int, percent: int) -> tuple[int, int]:
+    """Number of column blocks for pairs up to a size class, and how many may be empty.
+
+    Two sets with ``percent`` of their union in common differ in at most (100 - percent) /
+    (100 + percent) of their summed sizes. With one block more than that they agree on a
+    block for certain. Large sets need fewer: hashing spreads the differences at random,
+    and with AGREEING blocks expected equal, fewer than those that may be empty are equal
+    less than once in 10**8 pairs.
+    """
+    largest = largest_size(kind, percent)
+    differing = 2 * largest * (100 - percent) // (100 + percent)
+    blocks = differing + 1
+    while (blocks - 1) * math.exp(-differing / max(1, blocks - 1)) >= AGREEING:
+        blocks -= 1
+    spare = 1 + int(2 * blocks * math.exp(-largest * percent / 100 / blocks))
+    return (blocks + spare, spare)
+
+
+def block_keys(grams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the column blocks of a set, once for its size class and once for the next.
 
-    Two sets of which ``percent`` of the union is common share at least one: they differ in
-    at most (100 - percent) / (100 + percent) of their summed sizes, and there are SPARE + 1
-    more blocks than that. Empty blocks are left out unless there are more than SPARE.
+    Two sets with ``percent`` of their union in common share at least one. N-grams in
+    ``common`` are left out, which can't make two sets differ in more blocks, so documents
+    don't meet just because a passage is widespread. A set with more empty blocks than
+    allowed for is also cut with all its n-grams, and then, if need be, with empty blocks.
     """
     if not len(grams):
         return grams
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams), dtype=np.uint64)])
     own, found = size_class(len(grams), percent), []
+    rare = grams[~common[grams & np.uint64(len(common) - 1)]]
     for kind in (own, own + 1):
-        blocks = 2 * largest_size(kind, percent) * (100 - percent) // (100 + percent) + 1 + SPARE
+        blocks, spare = column_blocks(kind, percent)
         edges = np.arange(1, blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks)
-        ends = np.concatenate([[0], np.searchsorted(grams, edges), [len(grams)]])
-        filled = np.flatnonzero(ends[1:] > ends[:-1])
-        if blocks - len(filled) > SPARE:
-            filled = np.arange(blocks)
-        names = np.uint64(kind << 32) + filled.astype(np.uint64)
-        found.append(mixed(mixed(names) + sums[ends[filled + 1]] - sums[ends[filled]]))
+        for cut, held in enumerate((rare, grams)):
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(held), dtype=np.uint64)])
+            ends = np.concatenate([[0], np.searchsorted(held, edges), [len(held)]])
+            filled = np.flatnonzero(ends[1:] > ends[:-1])
+            few_empty = blocks - len(filled) <= spare
+            if cut and not few_empty:
+                filled = np.arange(blocks)
+            names = np.uint64(2 * kind + cut << 32) + filled.astype(np.uint64)
+            found.append(mixed(mixed(names) + sums[ends[filled + 1]] - sums[ends[filled]]))
+            if few_empty:
+                break
     return np.concatenate(found)
 
 
-def _summaries(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def common_ngrams(docs: DataFrame, n: int) -> np.ndarray:
+    """For each slot of hashed n-grams, whether clearly more documents than usual fall on it.
+
+    All documents count. The table has SLOTS entries however many n-grams there are.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                np.add.at(slots, ngram_set(text.as_py(), n) & np.uint64(SLOTS - 1), 1)
+        parts = [part.astype(np.uint32).tobytes() for part in np.split(slots, PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+
+    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(c.as_py(), np.uint32).astype(np.int64) for b in batches for c in b.column("counts"))
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())],
+                                         ["part", "counts"])
+
+    schema = "part int, counts binary"
+    rows = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).orderBy("part").collect()
+    counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r["counts"], np.int64) for r in rows)])
+    if not len(counts):
+        return np.zeros(1, bool)
+    return counts > counts.mean() + 6 * math.sqrt(counts.mean()) + 4
+
+
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """The smallest n-gram in each of BINS equal ranges of hashes, 0 for an empty range."""
+    edges = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
+    at = np.searchsorted(grams, edges)
+    filled = np.append(at[1:], len(grams)) > at
+    out = np.zeros(BINS, np.int32)
+    out[filled] = (grams[at[filled]] & np.uint64(0x7FFFFFFF)).astype(np.int32) | 1
+    return out
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes and sketches of a pair (a and b) leave room for a link.
+
+    Similar sets agree on about ``percent`` of the filled ranges. Pairs below half are
+    passed over, but only when enough ranges are filled for this to err less than once in
+    10**6 similar pairs.
+    """
+    small, large = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
+    pairs = F.zip_with("a.sketch", "b.sketch", lambda x, y: F.when((x == 0) & (y == 0), 0).when(x == y, 2).otherwise(1))
+    used = F.size(F.array_remove(pairs, 0))
+    equal = used - F.size(F.filter(pairs, lambda x: x == 1))
+    return (100 * small >= percent * large) & ((used < BINS * 3 / 4) | (2 * equal >= used))
+
+
+def _summaries(n: int, percent: int, common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [ngram_set(text.as_py(), n) for text in batch.column("text")]
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-            keys = [block_keys(s, percent).view(np.int64) for s in sets]
+            keys = [block_keys(s, common.value, percent).view(np.int64) for s in sets]
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()),
                                              pa.array(np.concatenate(keys)))
+            sketches = pa.array([sketch(s) for s in sets], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), lists],
-                ["doc_id", "n_shingles", "digest", "blocks"])
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
+                 lists, sketches], ["doc_id", "n_shingles", "digest", "blocks", "sketch"])
 
     return summarize
 
@@ -141,15 +223,23 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     forest, so neither memory nor output grows with the number of pairs.
     """
     docs = docs.select("doc_id", "text")
-    schema = "doc_id long, n_shingles long, digest binary, blocks array<long>"
-    rows = stored(docs.mapInArrow(_summaries(n, percent), schema), "ngram-sets")
-    first = F.min_by("blocks", "doc_id").alias("blocks")
+    schema = "doc_id long, n_shingles long, digest binary, blocks array<long>, sketch array<int>"
+    common = docs.sparkSession.sparkContext.broadcast(common_ngrams(docs, n))
+    rows = stored(docs.mapInArrow(_summaries(n, percent, common), schema), "ngram-sets")
+    first = F.min_by(F.struct(F.col("n_shingles").alias("n"), "blocks", "sketch"), "doc_id").alias("first")
     sets = rows.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     sets = sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"), first)
 
-    blocks = sets.select("first_id", F.explode("blocks").alias("block"))
-    shared = blocks.groupBy("block").agg(F.min("first_id").alias("least_id"), F.max("first_id").alias("last_id"))
-    near = blocks.join(shared.where("least_id < last_id"), "block").select("first_id", "least_id").distinct()
+    blocks = sets.select(F.col("first_id").alias("id"), F.explode("first.blocks").alias("block"))
+    shared = blocks.groupBy("block").agg(F.count("*").alias("times"), F.min("id").alias("least_id")).where("times > 1")
+    met = stored(blocks.join(shared, "block"), "ngram-blocks")
+    few = met.where(F.col("times") <= PAIRED)
+    pairs = few.alias("x").join(few.alias("y"), "block").where("x.id > y.id").select(
+        F.col("x.id").alias("high_id"), F.col("y.id").alias("low_id")).distinct()
+    a, b = (sets.select(F.col("first_id").alias(name), F.struct("first.n", "first.sketch").alias(side))
+            for name, side in (("high_id", "a"), ("low_id", "b")))
+    pairs = pairs.join(a, "high_id").join(b, "low_id").where(_may_be_similar(percent)).select("high_id", "low_id")
+    near = pairs.union(met.where((F.col("times") > PAIRED) & (F.col("id") > F.col("least_id"))).select("id", "least_id"))
     groups = stored(components(near), "ngram-groups")
 
     shares = groups.groupBy("component").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
