@@ -18,8 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from wordmill.llm.storage import filed, located, stored
 from wordmill.session import new_run_dir
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; a batch stores what it changed, not a copy of the whole state.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 COMPARED_PER_TASK = 512
 
 
@@ -56,8 +60,9 @@ def start_copy_state(prints: DataFrame, groups_dir: str, checkpoint: str) -> Str
     output.
     """
     spark = prints.sparkSession
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         groups = prints.groupBy("digest").agg(_best().alias("keep"), F.count("*").alias("group_size"))
         return (groups.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -65,10 +70,8 @@ def start_copy_state(prints: DataFrame, groups_dir: str, checkpoint: str) -> Str
                 .foreachBatch(lambda batch, epoch: batch.write.mode("overwrite").parquet(f"{groups_dir}/epoch={epoch}"))
                 .start())
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def copy_groups(spark: SparkSession, groups_dir: str) -> DataFrame:
