@@ -92,7 +92,7 @@ def _unequal(docs: DataFrame, groups: DataFrame, digest: Callable[[Column], Colu
         "digest", F.col("keep.file").alias("keep_file"), F.col("keep.row").alias("keep_row"),
         F.ceil(F.col("group_size") / COMPARED_PER_TASK).cast("int").alias("shares"))
     texts = located(docs, "doc_id", "text").select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), "file", "row",
+        "doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"), "file", "row",
         squeezed(F.col("text")).alias("content"), digest(squeezed(F.col("text"))).alias("digest"))
     few = repeated.select(F.xxhash64("digest").alias("key"))
     texts = texts.join(few, F.xxhash64(texts.digest) == few.key, "left_semi").join(repeated, "digest")

@@ -33,6 +33,7 @@ APART_NAMES = re.compile(
 ARTICLE_NAMES = re.compile(r"(article|body|content|entry|main|page|post|story|text)")
 NEVER_APART = frozenset(("article", "body", "h1", "h2", "h3", "h4", "h5", "h6", "html", "main"))
 END = ">"
+MOST = 0.7
 
 
 def _names(attrs: list[tuple[str, str | None]]) -> list[list[str]]:
@@ -107,8 +108,8 @@ def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
 def likely_article(blocks: list[tuple[str, str, int]]) -> str | None:
     """Path of the container that looks most like the article; None without text.
 
-    Counts are the share of the page's text outside links, what the container is called,
-    and how deep it lies.
+    What counts is the share of the page's text outside links, full from MOST of it on,
+    what the container is called, and how deep it lies.
     """
     held: dict[str, int] = {}
     for path, text, linked in blocks:
@@ -121,7 +122,7 @@ def likely_article(blocks: list[tuple[str, str, int]]) -> str | None:
         own = path[:-1].rpartition(END)[2]
         tag, _, names = own.partition(".")
         called = 1.0 if tag in ("article", "main") else 0.3 if ARTICLE_NAMES.search(names) else 0.0
-        return held[path] / whole + called * (held[path] > 0) + 0.02 * path.count(END), path
+        return min(1.0, held[path] / whole / MOST) + called * (held[path] > 0) + 0.05 * path.count(END), path
 
     return max(held, key=score, default=None)
 

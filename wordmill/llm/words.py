@@ -38,7 +38,7 @@ _powers: dict[str, np.ndarray] = {}
 
 def _power(name: str, base: int, n: int) -> np.ndarray:
     """base**0 to base**(n-1) modulo 2**64."""
-    if len(_powers.get(name, ())) < n:
+    if name not in _powers or len(_powers[name]) < n:
         size = 1 << max(12, n.bit_length())
         steps = np.full(size, base, np.uint64)
         steps[0] = 1
