@@ -30,7 +30,7 @@ SHARE = 512
 COLUMNS = 4096
 AGREEING = 30
 #: Documents with an equal block are paired up to this number; beyond it each is tied to the first.
-PAIRED = 256
+PAIRED = 64
 BINS = 64
 #: Slots that count how many documents hold an n-gram, and the parts they are added up in.
 SLOTS, PARTS = 1 << 22, 64
