@@ -49,9 +49,11 @@ def is_compressed(path: str | Column = "path") -> Column:
 def raw_text(path: str = "path", body: str = "body") -> Column:
     """The file's text after decompression, with any byte-order mark still in place.
 
+    Hidden files may be half written, so they are not decompressed.
+
     Bytes are reinterpreted as UTF-8 without validation, as the text reader does.
     """
-    data = F.coalesce(gunzip(F.when(is_compressed(path), F.col(body))), F.col(body))
+    data = F.coalesce(gunzip(F.when(is_compressed(path) & ~is_hidden(path), F.col(body))), F.col(body))
     return data.cast("string")
 
 

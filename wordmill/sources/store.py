@@ -71,32 +71,37 @@ class _FS:
             stream.close()
 
     def create_exclusive(self, p: str, text: str) -> bool:
-        """Create ``p`` holding ``text``; False when it already exists."""
-        data = text.encode("utf-8")
+        """Publish ``p`` holding ``text`` in one step; False when it already exists.
+
+        The text is written under a name of its own first, so readers never see half of it
+        and a crash leaves nothing that looks like a record.
+        """
+        folder, _, name = p.rpartition("/")
+        draft, data = f"{folder}/.{name}.{uuid.uuid4().hex}", text.encode("utf-8")
         if self.local:
-            local = urlparse(p).path if p.startswith("file:") else p
+            local, own = (urlparse(x).path if x.startswith("file:") else x for x in (p, draft))
             os.makedirs(os.path.dirname(local), exist_ok=True)
-            try:
-                fd = os.open(local, os.O_CREAT | os.O_EXCL | os.O_WRONLY, 0o644)
-            except FileExistsError:
-                return False
-            with os.fdopen(fd, "wb") as f:
+            with open(own, "wb") as f:
                 f.write(data)
                 f.flush()
                 os.fsync(f.fileno())
-            return True
-        self.fs.mkdirs(self.path(p).getParent())
-        try:
-            out = self.fs.create(self.path(p), False)
-        except Exception as exc:  # FileAlreadyExistsException arrives wrapped by py4j
-            if "AlreadyExists" in str(exc) or self.exists(p):
+            try:
+                os.link(own, local)  # refuses to replace an existing record
+            except FileExistsError:
                 return False
-            raise
+            finally:
+                os.unlink(own)
+            return True
+        self.fs.mkdirs(self.path(folder))
+        out = self.fs.create(self.path(draft), False)
         try:
             out.write(bytearray(data))
         finally:
             out.close()
-        return True
+        if not self.exists(p) and self.fs.rename(self.path(draft), self.path(p)):
+            return True
+        self.fs.delete(self.path(draft), False)
+        return False
 
     def delete(self, p: str) -> None:
         self.fs.delete(self.path(p), True)

@@ -22,27 +22,27 @@ from wordmill.sources.tables import SCHEMAS
 from wordmill.streaming.epochs import batch_version, ensure_started, once_per_batch
 
 LINE_KEY = ["feed_file", "line_no"]
-DEFAULT_COPY_WINDOW = "1 hour"  # how long a landed line is remembered to drop its copies
+ANY_AGE = "36500d"  # files are read however much older they are than the newest one
 LATE_ALLOWANCE_MICROS = 2 * MICROS_PER_HOUR
 FOLD_EVERY = 32  # layers a stream's table stacks before a batch writes a folded snapshot
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet chunks of table ``name`` landing anywhere under ``folder``, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
-def distinct_feed_lines(feed: DataFrame, copy_window: str = DEFAULT_COPY_WINDOW) -> DataFrame:
-    """Drop copies of a line (same ``feed_file`` and ``line_no``) from a feed stream.
+def distinct_feed_lines(feed: DataFrame) -> DataFrame:
+    """Drop copies of a line (same ``feed_file`` and ``line_no``, landed together) from a feed stream.
 
-    Copies are identical rows, landing time included, so ``landed_at`` joins the key
-    and serves as event time: Spark forgets a line once the landing clock has moved
-    ``copy_window`` past it, which keeps the deduplication state bounded.
+    There is no watermark: one would drop every line that lands behind it, copy or not.
+    The keys seen stay in the state store, on disk, so a copy is known however late it
+    comes and the result doesn't depend on how the input is cut into batches.
     """
-    return feed.withWatermark("landed_at", copy_window).dropDuplicates(LINE_KEY + ["landed_at"])
+    return feed.dropDuplicates(LINE_KEY + ["landed_at"])
 
 
 def _start(df_writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -94,7 +94,7 @@ def text_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     ``.gz`` files decompressed and records every path it has read in its checkpoint,
     so a restart never reads a file twice.
     """
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
@@ -330,7 +330,7 @@ def start_hourly_sketches(feed: DataFrame, table: VersionedTable, checkpoint: st
     """
     ensure_started(table, None)
     tokens = feed.select(utc_hour("landed_at").alias("hour"), F.explode(normalized_tokens("line")).alias("word"))
-    sketches = tokens.groupBy("hour").agg(F.hll_sketch_agg("word", lg_k).alias("sketch"))
+    sketches = tokens.groupBy("hour").agg(F.hll_sketch_agg(F.concat(F.lit("."), "word"), lg_k).alias("sketch"))
 
     def apply(batch: DataFrame, batch_id: int, previous: int | None) -> None:
         table.commit(batch, batch_version(batch_id), kind="upsert", fold_every=FOLD_EVERY)
