@@ -113,3 +113,23 @@ def test_change_stream_equals_batch_replay(spark, scratch, rounds):
                                      os.path.join(scratch, "ck"), stored))
     batch = merges.apply_change_log(stored, spark.createDataFrame([row + (T0,) for row in log], schema))
     assert {r.word: r.cnt for r in table.read().collect()} == {r.word: r.cnt for r in batch.collect()}
+
+
+def test_late_lines_are_kept_however_the_input_is_cut(spark, scratch):
+    """Files landing hours apart and out of order give the same lines one by one and at once."""
+    import datetime
+
+    from wordmill.streaming import jobs
+
+    t = datetime.datetime(2026, 1, 5)
+    rows = [(f"f{h}", 1, "p", "a b", t, t + datetime.timedelta(hours=h)) for h in (9, 0, 5, 9)]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], jobs.SCHEMAS["line_feed"]).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+    found = []
+    for files in (1, None):
+        feed = jobs.distinct_feed_lines(jobs.table_stream(spark, f"{scratch}/in", "line_feed", files))
+        out = f"{scratch}/out-{files}"
+        feed.writeStream.format("parquet").option("checkpointLocation", f"{out}-state").trigger(availableNow=True).start(
+            out).awaitTermination()
+        found.append(sorted(r["feed_file"] for r in spark.read.parquet(out).collect()))
+    assert found == [["f0", "f5", "f9"]] * 2
