@@ -18,11 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from wordmill.llm.storage import filed, located, stored
 from wordmill.session import new_run_dir
 
-#: State on disk; a batch stores what it changed, not a copy of the whole state.
+#: State on disk; a batch stores what it changed, not a copy of the whole state, and files
+#: take only the space they fill, however many partitions the state has.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 COMPARED_PER_TASK = 512
 
