@@ -1,9 +1,8 @@
 """Exact Jaccard self-join of documents on word n-grams.
 
 The join is a product of the document by n-gram incidence matrix with its transpose, done
-in blocks. N-grams are cut into as many column blocks as a similar pair can differ in,
-plus two: such a pair agrees on a whole block, so only documents with an equal block are
-multiplied with each other. Their overlaps are added up block by block, and a pair is
+in blocks. N-grams are cut into so many column blocks that a similar pair agrees on a whole
+one, so only documents with an equal block are multiplied with each other. Their overlaps are added up block by block, and a pair is
 discarded as soon as what is left can't lift it to the bound that its sizes set.
 """
 
@@ -28,9 +27,10 @@ from wordmill.llm.words import mixed, word_hashes
 #: Documents multiplied by a task at once are at most two shares of this many.
 SHARE = 512
 COLUMNS = 4096
-AGREEING = 30
+#: Blocks compared of a large set; each agrees for at least half of the similar pairs.
+COMPARED = 20
 #: Documents with an equal block are paired up to this number; beyond it each is tied to the first.
-PAIRED = 64
+PAIRED = 16
 BINS = 64
 #: Slots that count how many documents hold an n-gram, and the parts they are added up in.
 SLOTS, PARTS = 1 << 22, 64
@@ -58,22 +58,22 @@ def largest_size(kind: int, percent: int) -> int:
 
 
 @cache
-def column_blocks(kind: int, percent: int) -> tuple[int, int]:
-    """Number of column blocks for pairs up to a size class, and how many may be empty.
+def column_blocks(kind: int, percent: int) -> tuple[int, int, int]:
+    """Column blocks for pairs up to a size class: how many, how many are compared, how many may be empty.
 
     Two sets with ``percent`` of their union in common differ in at most (100 - percent) /
     (100 + percent) of their summed sizes. With one block more than that they agree on a
-    block for certain. Large sets need fewer: hashing spreads the differences at random,
-    and with AGREEING blocks expected equal, fewer than those that may be empty are equal
-    less than once in 10**8 pairs.
+    block for certain. Large sets would need many such blocks. As hashing spreads the
+    differences at random, narrow blocks that half of such pairs agree on do as well:
+    COMPARED of them all differ less than once in 10**6 pairs.
     """
     largest = largest_size(kind, percent)
     differing = 2 * largest * (100 - percent) // (100 + percent)
-    blocks = differing + 1
-    while (blocks - 1) * math.exp(-differing / max(1, blocks - 1)) >= AGREEING:
-        blocks -= 1
-    spare = 1 + int(2 * blocks * math.exp(-largest * percent / 100 / blocks))
-    return (blocks + spare, spare)
+    certain = differing < 1.5 * COMPARED
+    blocks = differing + 1 if certain else math.ceil(differing / math.log(2))
+    compared = blocks if certain else COMPARED
+    spare = 1 + int(2 * compared * math.exp(-largest * percent / 100 / blocks))
+    return (blocks + spare if certain else blocks), compared + spare, spare
 
 
 def block_keys(grams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
@@ -89,15 +89,17 @@ def block_keys(grams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarra
     own, found = size_class(len(grams), percent), []
     rare = grams[~common[grams & np.uint64(len(common) - 1)]]
     for kind in (own, own + 1):
-        blocks, spare = column_blocks(kind, percent)
-        edges = np.arange(1, blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks)
+        blocks, compared, spare = column_blocks(kind, percent)
+        edges = np.arange(1, compared + 1, dtype=np.uint64) * np.uint64((1 << 64) // blocks)
         for cut, held in enumerate((rare, grams)):
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(held), dtype=np.uint64)])
-            ends = np.concatenate([[0], np.searchsorted(held, edges), [len(held)]])
+            ends = np.concatenate([[0], np.searchsorted(held, edges)])
+            if compared == blocks:
+                ends[-1] = len(held)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(held[:ends[-1]]), dtype=np.uint64)])
             filled = np.flatnonzero(ends[1:] > ends[:-1])
-            few_empty = blocks - len(filled) <= spare
+            few_empty = compared - len(filled) <= spare
             if cut and not few_empty:
-                filled = np.arange(blocks)
+                filled = np.arange(compared)
             names = np.uint64(2 * kind + cut << 32) + filled.astype(np.uint64)
             found.append(mixed(mixed(names) + sums[ends[filled + 1]] - sums[ends[filled]]))
             if few_empty:
@@ -228,7 +230,7 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     rows = stored(docs.mapInArrow(_summaries(n, percent, common), schema), "ngram-sets")
     first = F.min_by(F.struct(F.col("n_shingles").alias("n"), "blocks", "sketch"), "doc_id").alias("first")
     sets = rows.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-    sets = sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"), first)
+    sets = stored(sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"), first), "distinct-sets")
 
     blocks = sets.select(F.col("first_id").alias("id"), F.explode("first.blocks").alias("block"))
     shared = blocks.groupBy("block").agg(F.count("*").alias("times"), F.min("id").alias("least_id")).where("times > 1")
