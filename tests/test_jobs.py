@@ -8,7 +8,7 @@ from datetime import datetime
 
 from wordmill.__main__ import main as cli
 from wordmill.plans import feed, files, keyed
-from wordmill.sources.files import read_binary_folder
+from wordmill.sources.files import read_binary_folder, read_text_folder
 from wordmill.sources.store import VersionedTable
 
 
@@ -51,6 +51,43 @@ def test_resumable_load_never_counts_a_file_twice(spark, scratch):
     assert {r.word: r.cnt for r in table.read().collect()} == {"x": 1, "y": 2, "z": 2}
 
 
+def test_racing_loaders_count_a_file_once(spark, scratch):
+    root, batch = os.path.join(scratch, "race"), files_df(spark, ["x y", "y z", "z"])
+
+    class Overtaken(VersionedTable):
+        """A table that another loader commits to just before this one's first commit."""
+
+        overtaken = False
+
+        def commit(self, *args, **kwargs):
+            if not self.overtaken:
+                self.overtaken = True
+                assert files.load_files_in_order(VersionedTable(spark, root), batch, max_files=2) == 2
+            return super().commit(*args, **kwargs)
+
+    assert files.load_files_in_order(Overtaken(spark, root), batch) == 1
+    assert {r.word: r.cnt for r in VersionedTable(spark, root).read().collect()} == {"x": 1, "y": 2, "z": 2}
+
+
+def test_rerun_keeps_one_copy_of_invalid_deltas(spark, scratch):
+    table, out = VersionedTable(spark, os.path.join(scratch, "q")), os.path.join(scratch, "invalid")
+    # Made-up deltas, one of them without a word.
+    deltas = spark.createDataFrame([(1, "s1", "a", 2, datetime(2026, 1, 1)), (1, "s1", None, 3, datetime(2026, 1, 1))],
+                                   "batch_id BIGINT, shard STRING, word STRING, cnt BIGINT, sent_at TIMESTAMP")
+    for _ in range(2):
+        keyed.apply_deltas_versioned(table, deltas, quarantine_path=out)
+        assert spark.read.parquet(out).count() == 1
+
+
+def test_folder_reader_skips_hidden_names_with_an_equals_sign(spark, scratch):
+    folder = os.path.join(scratch, "tree")
+    os.makedirs(folder)
+    for name in ("_x=1.txt", "x=1.txt"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(name)
+    assert [tuple(r) for r in read_text_folder(spark, folder).collect()] == [("x=1.txt", "x=1.txt")]
+
+
 def test_delta_loads_rerun_adds_nothing(spark, scratch):
     table = VersionedTable(spark, os.path.join(scratch, "d"))
     t = datetime(2026, 1, 1)

@@ -77,13 +77,13 @@ def test_export_writes_one_ordered_file_and_refuses_to_overwrite(spark, scratch)
         assert "already exists" in str(exc).lower() or "path" in str(exc).lower()
 
 
-def test_day_partitions_are_rewritten_only_where_files_arrive(spark, scratch):
+def test_late_counts_add_to_their_day_and_leave_other_days(spark, scratch):
     out = os.path.join(scratch, "by-day")
     schema = "day DATE, word STRING, cnt BIGINT"
     file_jobs.write_counts_by_day(spark.createDataFrame([(date(2026, 1, 1), "a", 1), (date(2026, 1, 2), "b", 2)], schema), out)
-    file_jobs.write_counts_by_day(spark.createDataFrame([(date(2026, 1, 2), "c", 5)], schema), out)
+    file_jobs.write_counts_by_day(spark.createDataFrame([(date(2026, 1, 2), "c", 5), (date(2026, 1, 2), "b", 1)], schema), out)
     rows = sorted((str(r.day), r.word, r.cnt) for r in spark.read.parquet(out).collect())
-    assert rows == [("2026-01-01", "a", 1), ("2026-01-02", "c", 5)]
+    assert rows == [("2026-01-01", "a", 1), ("2026-01-02", "b", 3), ("2026-01-02", "c", 5)]
 
 
 def test_vocabulary_merges_are_idempotent(spark):

@@ -133,3 +133,19 @@ def test_late_lines_are_kept_however_the_input_is_cut(spark, scratch):
             out).awaitTermination()
         found.append(sorted(r["feed_file"] for r in spark.read.parquet(out).collect()))
     assert found == [["f0", "f5", "f9"]] * 2
+
+
+def test_a_sending_split_over_batches_counts_in_full(spark, scratch):
+    first, retry = datetime(2026, 1, 1), datetime(2026, 1, 2)
+    # Made-up sendings: one cut in two with a row repeated, then a retry of it.
+    loads = [[("a", 1, first), ("b", 2, first)], [("b", 2, first), ("c", 4, first)], [("a", 1, retry), ("c", 4, retry)]]
+    landing = os.path.join(scratch, "sendings")
+    table = VersionedTable(spark, os.path.join(scratch, "sent-totals"))
+    invalid = VersionedTable(spark, os.path.join(scratch, "sent-invalid"), key=["batch_id", "shard", "word"],
+                             schema="batch_id BIGINT, shard STRING, word STRING, cnt BIGINT, reason STRING")
+    for i, load in enumerate(loads):
+        rows = [(1, "s", word, cnt, at) for word, cnt, at in load]
+        spark.createDataFrame(rows, SCHEMAS["count_deltas"]).write.parquet(os.path.join(landing, f"r{i}"))
+        jobs.start_delta_stream(jobs.table_stream(spark, landing, "count_deltas"), table, invalid,
+                                os.path.join(scratch, "sent-state")).awaitTermination()
+    assert {r.word: r.cnt for r in table.read().collect()} == {"a": 1, "b": 2, "c": 4}

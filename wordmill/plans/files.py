@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,12 +120,27 @@ def content_date_counts(files: DataFrame) -> DataFrame:
 
 
 def write_counts_by_day(counts: DataFrame, path: str) -> None:
-    """Write counts partitioned by ``day``, replacing only the days present in ``counts``.
+    """Add counts to a table partitioned by ``day``; only days present in ``counts`` are rewritten.
+
+    A day that is stored already keeps its counts and gets the new ones on top, so files
+    that land late add to their own day.
 
     The ``rebalance`` hint lets adaptive execution size the writer tasks from the data:
     a day holding most of the rows is split over several tasks, and small days are
     combined, so neither one huge task nor a flood of tiny files comes out.
     """
+    spark = counts.sparkSession
+    shared_dir(spark)  # checkpoint() below needs the shared folder
+    try:
+        stored = spark.read.schema(counts.schema).parquet(path).select(counts.columns)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = counts.limit(0)
+    days = counts.select(F.col("day").alias("new_day")).distinct()
+    stored = stored.join(days, F.col("day").eqNullSafe(F.col("new_day")), "left_semi")
+    counts = (counts.unionByName(stored).groupBy("day", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+              .checkpoint())  # the days read are replaced below
     (counts.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
@@ -182,18 +198,33 @@ def load_files_in_order(table: VersionedTable, files: DataFrame, max_files: int
     """Load up to ``max_files`` files not loaded yet, oldest landing first; commit one version.
 
     The loaded ``file_id`` values are committed together with the table, so a stopped
-    load resumes exactly where the last committed version ends. Returns how many files
-    this run loaded.
+    load resumes exactly where the last committed version ends. If another loader commits
+    first, the files still missing are chosen and counted again, so none is added twice.
+    Returns how many files this run loaded.
     """
-    done = table.applied_ids().withColumnRenamed("id", "file_id")
+    shared_dir(table.spark)  # checkpoint() below needs the shared folder
+    while True:
+        base_version = table.latest()
+        ids = _pending_ids(table, base_version, files, max_files)
+        n = ids.count()
+        if not n:
+            return 0
+        counts = landed_word_count(files.join(ids, "file_id", "left_semi"))
+        try:
+            table.commit(counts, (base_version if base_version is not None else -1) + 1, kind="add",
+                         ids=ids.toDF("id"), fold_every=LOAD_FOLD_EVERY, meta={"job": "load_files_in_order"})
+            return n
+        except CommitConflict:
+            continue
+
+
+def _pending_ids(table: VersionedTable, version: int | None, files: DataFrame, max_files: int | None) -> DataFrame:
+    """``file_id`` of the oldest files that ``version`` doesn't hold yet."""
+    done = table.applied_ids(-1 if version is None else version).withColumnRenamed("id", "file_id")
     pending = files.select("file_id", "landed_at").join(done, "file_id", "left_anti")
     if max_files is not None:
         pending = pending.orderBy("landed_at", "file_id").limit(max_files)
-    ids = pending.select("file_id").checkpoint()
-    n = ids.count()
-    if n:
-        add_file_counts(table, files.join(ids, "file_id", "left_semi"), file_ids=ids.toDF("id"))
-    return n
+    return pending.select("file_id").checkpoint()
 
 
 def resumable_file_load(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:

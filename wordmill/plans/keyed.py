@@ -164,11 +164,11 @@ def export_totals_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_FOLD_EVERY = 16  # additive load layers a stored table stacks before a load writes a snapshot
 
 
-def apply_deltas_versioned(table: VersionedTable, deltas: DataFrame, quarantine_path: str | None = None,
-                           max_attempts: int = 20) -> int:
+def apply_deltas_versioned(table: VersionedTable, deltas: DataFrame, quarantine_path: str | None = None) -> int:
     """Add the counted deltas of batches not yet in ``table`` and commit a new version.
 
-    Invalid rows go to ``quarantine_path`` with their reason. The version is an
+    Invalid rows go to ``quarantine_path`` with their reason, in one partition per batch
+    that a rerun replaces. The version is an
     additive layer holding one row per word of the new batches, so a load writes what
     it adds rather than the whole table. The applied batch ids are recorded with it,
     so a rerun adds nothing. When another writer commits first, the job checks which
@@ -176,11 +176,12 @@ def apply_deltas_versioned(table: VersionedTable, deltas: DataFrame, quarantine_
     """
     shared_dir(table.spark)  # checkpoint() below needs the shared folder
     if quarantine_path:
-        merges.delta_quarantine(deltas).write.mode("append").parquet(quarantine_path)
+        merges.delta_quarantine(deltas).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_path)
     counted = merges.counted_deltas(deltas)
     per_batch_word = counted.groupBy("batch_id", "word").agg(F.sum("cnt").alias("cnt")).checkpoint()
     batch_ids = [r.batch_id for r in per_batch_word.select("batch_id").distinct().collect()]
-    for _ in range(max_attempts):
+    while True:
         base_version = table.latest()
         done = table.applied_inline_ids(base_version) if base_version is not None else set()
         todo = [b for b in batch_ids if b not in done]
@@ -194,7 +195,6 @@ def apply_deltas_versioned(table: VersionedTable, deltas: DataFrame, quarantine_
                                 meta={"job": "apply_count_deltas", "batches": todo})
         except CommitConflict:
             continue
-    raise CommitConflict(f"gave up on {table.root} after {max_attempts} attempts")
 
 
 def apply_count_deltas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,17 @@ def file_lines(files: DataFrame, path: str = "path", body: str = "body") -> Data
         .withColumn("line_no", F.col("line_no") + 1)
 
 
+def relative_path(file_path: str, folder: str) -> Column:
+    """Location below ``folder`` of the file that the URI in column ``file_path`` names."""
+    base = folder.rstrip("/")
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    base = base.lstrip("/")
+    # percent-decode the URI, keeping a literal '+' as it is
+    uri = F.url_decode(F.regexp_replace(F.col(file_path), r"\+", "%2B"))
+    return F.regexp_extract(uri, r"^.*?\Q" + base + r"\E/(.*)$", 1)
+
+
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read every readable file under ``folder`` as ``(path, line)`` rows.
 
@@ -99,14 +110,8 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     is the file's location relative to ``folder``.
     """
     root = spark.read.format("text").option("recursiveFileLookup", "true").load(folder)
-    base = folder.rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    base = base.lstrip("/")
-    # file_path is a URI: percent-decode it, keeping a literal '+' as it is.
-    uri = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
-    rel = F.regexp_extract(uri, r"^.*?\Q" + base + r"\E/(.*)$", 1)
-    return root.select(rel.alias("path"), F.col("value").alias("line"))
+    lines = root.select(relative_path("_metadata.file_path", folder).alias("path"), F.col("value").alias("line"))
+    return lines.where(~is_hidden("path"))
 
 
 def read_binary_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,11 +121,5 @@ def read_binary_folder(spark: SparkSession, folder: str) -> DataFrame:
     keeps the raw bytes, so ``readable_files`` and ``file_lines`` apply to the rows.
     """
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    base = folder.rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    base = base.lstrip("/")
-    uri = F.url_decode(F.regexp_replace(F.col("path"), r"\+", "%2B"))
-    rel = F.regexp_extract(uri, r"^.*?\Q" + base + r"\E/(.*)$", 1)
-    return raw.select(rel.alias("path"), F.col("modificationTime").alias("landed_at"),
+    return raw.select(relative_path("path", folder).alias("path"), F.col("modificationTime").alias("landed_at"),
                       F.col("content").alias("body"))

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordmill.functions.text import normalized_tokens, whitespace_tokens
 from wordmill.functions.time import MICROS_PER_HOUR, utc_hour
 from wordmill.operators import merges
+from wordmill.sources.files import is_hidden, relative_path
 from wordmill.sources.store import CommitConflict, VersionedTable
 from wordmill.sources.tables import SCHEMAS
 from wordmill.streaming.epochs import batch_version, ensure_started, once_per_batch
@@ -97,7 +98,7 @@ def text_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    return reader.load(folder).where(~is_hidden(relative_path("_metadata.file_path", folder)))
 
 
 def start_file_word_counts(spark: SparkSession, folder: str, table: VersionedTable, checkpoint: str) -> StreamingQuery:
@@ -260,11 +261,14 @@ def start_delta_stream(deltas: DataFrame, table: VersionedTable, quarantine: Ver
     """Add shard deltas to the totals, each ``(batch_id, shard)`` once, from its earliest sending.
 
     Invalid rows go to ``quarantine`` with their reason. Applied pairs are recorded with
-    each commit, so a later sending of a pair (a retry or a replay) adds nothing.
+    their ``sent_at`` in each commit: a later sending of a pair (a retry) adds nothing,
+    while the rest of a sending that is split over several batches still counts. Identical
+    rows count once; the rows seen are kept in the state store, without expiry.
     """
     ensure_started(table, initial)
     ensure_started(quarantine, None)
-    pair_schema = "batch_id BIGINT, shard STRING"
+    pair = ["batch_id", "shard"]
+    sending_schema = "batch_id BIGINT, shard STRING, sent_at TIMESTAMP"
 
     def apply(batch: DataFrame, batch_id: int, previous: int | None) -> None:
         version = batch_version(batch_id)
@@ -273,17 +277,17 @@ def start_delta_stream(deltas: DataFrame, table: VersionedTable, quarantine: Ver
                               fold_every=FOLD_EVERY)
         except CommitConflict:
             pass
-        earliest = batch.groupBy("batch_id", "shard").agg(F.min("sent_at").alias("sent_at"))
-        done = table.applied_ids(previous, schema=pair_schema)
-        fresh = earliest.join(done, ["batch_id", "shard"], "left_anti").cache()
-        rows = (batch.join(fresh, ["batch_id", "shard", "sent_at"], "left_semi")
-                .where(merges.delta_reason().isNull()).dropDuplicates())
+        earliest = batch.groupBy(*pair).agg(F.min("sent_at").alias("sent_at"))
+        done = table.applied_ids(previous, schema=sending_schema)
+        fresh = earliest.join(done, pair, "left_anti").cache()
+        rows = (batch.join(fresh.unionByName(done), [*pair, "sent_at"], "left_semi")
+                .where(merges.delta_reason().isNull()))
         delta = rows.groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-        table.commit(delta, version, kind="add", ids=fresh.select("batch_id", "shard"),
+        table.commit(delta, version, kind="add", ids=fresh.select(*pair, "sent_at"),
                      fold_every=FOLD_EVERY)
         fresh.unpersist()
 
-    writer = deltas.writeStream.foreachBatch(once_per_batch(table, apply))
+    writer = deltas.dropDuplicates().writeStream.foreachBatch(once_per_batch(table, apply))
     return _start(writer, checkpoint)
 
 
