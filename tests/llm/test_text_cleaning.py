@@ -84,3 +84,14 @@ def test_page_text_keeps_the_article_only(spark):
     assert got[0] == short + "\n" + " ".join(["word"] * 50)
     assert (got[4], got[5], got[6]) == ("", "", "plain")
     assert not re.search("partners|Buy|We use", "".join(got.values()))
+
+
+def test_page_text_keeps_what_surrounds_the_longest_part_of_an_article():
+    body = "<p>" + "word " * 60 + "</p>"
+    text = " ".join(["word"] * 60)
+    for box in ("post", "x"):
+        blocks = pages.page_blocks(f'<body><div class="{box}"><p>The lead of it.</p><div class="entry-content">{body}</div>'
+                                   '<p>The end of it.</p></div><div class="offers"><p>Offers</p></div></body>')
+        assert pages.article_text(blocks, pages.likely_article(blocks)) == f"The lead of it.\n{text}\nThe end of it."
+    blocks = pages.page_blocks(f'<div class="post"><div class="lead">Lead</div><div class="text">{body}</div></div>')
+    assert pages.article_text(blocks, pages.likely_article(blocks)) == f"Lead\n{text}"

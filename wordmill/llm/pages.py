@@ -31,6 +31,8 @@ APART_NAMES = re.compile(
     r"pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|"
     r"toolbar|widgets?)")
 ARTICLE_NAMES = re.compile(r"(article|body|content|entry|main|page|post|story|text)")
+#: Names of containers that hold one article with all its parts, not the layout around it.
+WHOLE_NAMES = re.compile(r"(?:^|[.-])(article|entry|post|story)(?=$|[.-])")
 NEVER_APART = frozenset(("article", "body", "h1", "h2", "h3", "h4", "h5", "h6", "html", "main"))
 END = ">"
 MOST = 0.7
@@ -105,11 +107,28 @@ def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
     return page.blocks
 
 
+def whole_article(path: str) -> str:
+    """The outermost container around ``path`` that is an article by tag or name, else ``path``.
+
+    An article's text often has a container of its own, with the lead and the closing
+    paragraphs beside it.
+    """
+    if path[:-1].rpartition(END)[2].partition(".")[0] in ("article", "main"):
+        return path
+    end = 0
+    while end := path.find(END, end) + 1:
+        tag, _, names = path[:end - 1].rpartition(END)[2].partition(".")
+        if tag == "article" or tag != "body" and WHOLE_NAMES.search(names):
+            return path[:end]
+    return path
+
+
 def likely_article(blocks: list[tuple[str, str, int]]) -> str | None:
     """Path of the container that looks most like the article; None without text.
 
     What counts is the share of the page's text outside links, full from MOST of it on,
-    what the container is called, and how deep it lies.
+    what the container is called, and how deep it lies. If that is only a part of an
+    article, the whole article is named.
     """
     held: dict[str, int] = {}
     for path, text, linked in blocks:
@@ -124,16 +143,20 @@ def likely_article(blocks: list[tuple[str, str, int]]) -> str | None:
         called = 1.0 if tag in ("article", "main") else 0.3 if ARTICLE_NAMES.search(names) else 0.0
         return min(1.0, held[path] / whole / MOST) + called * (held[path] > 0) + 0.05 * path.count(END), path
 
-    return max(held, key=score, default=None)
+    return whole_article(max(held, key=score)) if held else None
 
 
 def article_text(blocks: list[tuple[str, str, int]], path: str | None) -> str:
-    """Blocks under ``path``, one to a line; if it holds none, those of the page's own best container."""
-    inside = [text for at, text, _ in blocks if path and at.startswith(path)]
-    if not inside:
-        own = likely_article(blocks) or ""
-        inside = [text for at, text, _ in blocks if at.startswith(own)]
-    return "\n".join(inside)
+    """Blocks under ``path``, one to a line; if it holds none, those of the page's own best container.
+
+    Text that lies directly in the containers around a part of the page, in no box of its
+    own, belongs to it too, unless it is mostly links or the part is an article by its tag.
+    """
+    if not path or not any(at.startswith(path) for at, _, _ in blocks):
+        path = likely_article(blocks) or ""
+    exact = path[:-1].rpartition(END)[2].partition(".")[0] in ("article", "main")
+    return "\n".join(text for at, text, linked in blocks
+                     if at.startswith(path) or not exact and path.startswith(at) and len(text) > 2 * linked)
 
 
 def host_of(url: Column) -> Column:
