@@ -95,3 +95,18 @@ def test_page_text_keeps_what_surrounds_the_longest_part_of_an_article():
         assert pages.article_text(blocks, pages.likely_article(blocks)) == f"The lead of it.\n{text}\nThe end of it."
     blocks = pages.page_blocks(f'<div class="post"><div class="lead">Lead</div><div class="text">{body}</div></div>')
     assert pages.article_text(blocks, pages.likely_article(blocks)) == f"Lead\n{text}"
+
+
+def test_page_text_survives_marks_on_what_wraps_the_article():
+    text = "word " * 60
+    article = f'<nav><a href="/">Home</a></nav><div class="box"><h2>Big</h2><p>{text}</p></div><div class="ad">Buy</div>'
+    talk = f'<div class="comments"><div class="text"><p>{text * 9}</p></div></div>'
+    for start, end in (('<form id="aspnetForm">', "</form>Rights"), ('<div class="content has-sidebar">', "</div>"),
+                       ('<div class="content sidebar">', "</div>"), ('<form><div class="page-content sidebar">', "</div></form>"),
+                       ("<div>", "</div>")):
+        blocks = pages.page_blocks(f"<body>{start}{article}{talk}{end}<footer>f</footer>")
+        found = [text for _, text, _ in blocks if text != "Rights"]
+        assert found == ["Big", text.strip()], start
+    blocks = pages.page_blocks(f'<div class="sidebar"><article><p>{text}</p></article></div><p>Other</p>')
+    assert pages.article_text(blocks, pages.likely_article(blocks)) == text.strip()
+    assert pages.page_blocks('<form><input>Search</form><div class="ad"><p>Buy</p></div><article></article>') == []

@@ -21,9 +21,11 @@ CONTAINERS = frozenset("article body center div main section td".split())
 #: Elements that end a block of text where they start and where they end.
 BLOCKS = CONTAINERS | frozenset("address blockquote dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup "
                                 "hr html li ol p pre summary table tbody tfoot th thead tr ul".split())
-#: Elements that are never part of an article.
-APART = frozenset("aside button datalist dialog footer form head header iframe menu nav noscript object script select "
-                  "style svg template textarea".split())
+#: Elements whose text is never read.
+HIDDEN = frozenset("button datalist head iframe noscript object script select style svg template textarea".split())
+#: Elements that are no part of an article, unless they turn out to hold it.
+FURNITURE = frozenset("aside dialog footer header menu nav".split())
+APART = HIDDEN | FURNITURE | {"form"}
 #: First or last words of class names, ids and roles that mark the same.
 APART_NAMES = re.compile(
     r"(ads?|advert\w*|aside|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo|cookies?|disqus|"
@@ -33,6 +35,10 @@ APART_NAMES = re.compile(
 ARTICLE_NAMES = re.compile(r"(article|body|content|entry|main|page|post|story|text)")
 #: Names of containers that hold one article with all its parts, not the layout around it.
 WHOLE_NAMES = re.compile(r"(?:^|[.-])(article|entry|post|story)(?=$|[.-])")
+#: Those of them that mark what readers wrote.
+TALK_NAMES = re.compile(r"(comments?|commentlist|discussion|disqus|replies|respond)")
+#: First words of names that tell what the page has besides, as in has-sidebar.
+STATES = frozenset(("has", "no", "with", "without"))
 NEVER_APART = frozenset(("article", "body", "h1", "h2", "h3", "h4", "h5", "h6", "html", "main"))
 END = ">"
 MOST = 0.7
@@ -44,13 +50,40 @@ def _names(attrs: list[tuple[str, str | None]]) -> list[list[str]]:
     return [words for name in values.split() if (words := re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()))]
 
 
+def _marks(name: list[str], marks: re.Pattern = APART_NAMES) -> bool:
+    return name[0] not in STATES and bool(marks.fullmatch(name[0]) or marks.fullmatch(name[-1]))
+
+
+class _Part:
+    """A part of a page marked as standing apart, and what in it speaks for an article."""
+
+    def __init__(self, tag: str, talk: bool) -> None:
+        self.tag, self.talk = tag, talk
+        self.main = self.named = False
+        self.titles = self.articles = self.paragraphs = self.size = 0
+
+    def holds_article(self, outside: int) -> bool:
+        """Whether this is a wrapper around the article, with ``outside`` characters of text elsewhere.
+
+        A main element settles it. A title or a single article needs more text than there is
+        outside; a form with a paragraph, a box with several or one named like an article needs
+        four times as much.
+        """
+        if self.main or self.tag in FURNITURE:
+            return self.main
+        if self.titles or self.articles == 1:
+            return self.size > outside
+        texts = self.named or self.paragraphs > (self.tag != "form")
+        return texts and not self.talk and self.size > 4 * outside
+
+
 class _Page(HTMLParser):
-    """Collects (path, text, characters in links) of each block outside parts that stand apart."""
+    """Collects (path, text, characters in links) of each block and the marked parts it lies in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, int]] = []
-        self.open: list[tuple[str, str, bool]] = []  # tag, path, stands apart
+        self.blocks: list[tuple[tuple[str, str, int], tuple[_Part, ...]]] = []
+        self.open: list[tuple[str, str, tuple[_Part, ...] | None]] = []  # tag, path, marked parts; None if hidden
         self.parts: list[str] = []
         self.linked = self.in_link = 0
 
@@ -61,7 +94,8 @@ class _Page(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((self.open[-1][1] if self.open else "", text, self.linked))
+            _, path, parts = self.open[-1] if self.open else ("", "", ())
+            self.blocks.append(((path, text, self.linked), parts or ()))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -76,13 +110,23 @@ class _Page(HTMLParser):
             if tag == "br":
                 self.parts.append(" ")
             return
-        _, path, apart = self.open[-1] if self.open else ("", "", False)
+        _, path, apart = self.open[-1] if self.open else ("", "", ())
         names = _names(attrs)
-        named = tag not in NEVER_APART and any(APART_NAMES.fullmatch(n[0]) or APART_NAMES.fullmatch(n[-1]) for n in names)
+        named = tag not in NEVER_APART and any(map(_marks, names))
+        if tag in HIDDEN:
+            apart = None
+        elif apart is not None and (named or tag in APART):
+            apart += (_Part(tag, any(_marks(n, TALK_NAMES) for n in names)),)
+        for part in apart or ():
+            part.main |= tag == "main"
+            part.titles += tag == "h1"
+            part.articles += tag == "article" and not any(map(_marks, names))
+            part.paragraphs += tag in ("p", "td")
+            part.named |= tag in CONTAINERS and any(ARTICLE_NAMES.search("-".join(n)) and not _marks(n) for n in names)
         if tag in CONTAINERS or tag in APART or named:
             if tag in CONTAINERS:
                 path += tag + "".join(sorted({"." + "-".join(n) for n in names})) + END
-            self.open.append((tag, path, apart or named or tag in APART))
+            self.open.append((tag, path, apart))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in APART:
@@ -94,17 +138,36 @@ class _Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not (self.open and self.open[-1][2] is None):
             self.parts.append(data)
             self.linked += len(data) * self.in_link
 
 
+def _without_apart(blocks: list[tuple[tuple[str, str, int], tuple[_Part, ...]]]) -> list[tuple[str, str, int]]:
+    """The blocks outside parts that stand apart; outer parts are judged before those in them."""
+    marked: dict[_Part, None] = {}
+    outside = 0
+    for (_, text, linked), parts in blocks:
+        plain = max(0, len(text) - 2 * linked)
+        outside += 0 if parts else plain
+        for part in parts:
+            marked[part] = None
+            part.size += plain
+    wrappers: set[_Part] = set()
+    for part in marked:
+        if part.holds_article(outside):
+            wrappers.add(part)
+            outside = sum(max(0, len(text) - 2 * linked) for (_, text, linked), parts in blocks if wrappers.issuperset(parts))
+    return [block for block, parts in blocks if wrappers.issuperset(parts)]
+
+
 def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
+    """(path, text, characters in links) of each block outside parts that stand apart."""
     page = _Page()
     page.feed(html or "")
     page.close()
     page.flush()
-    return page.blocks
+    return _without_apart(page.blocks)
 
 
 def whole_article(path: str) -> str:
