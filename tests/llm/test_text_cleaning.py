@@ -28,6 +28,16 @@ def test_secret_spans_and_masking(spark):
     assert got[3]["masked"] is None
 
 
+def test_secrets_in_paths_are_found_and_plain_paths_are_not(spark):
+    hook = "com/services/T04QK7M2XPA/B05RN8W3LZC/q7Zx81kQ0vBn3LmP9sT7yUa2"  # made up for the test
+    key = "wJ/k7MDENGbPxRfiCY9zQeT4uL0aSdHg2XvBnW1p"  # made up for the test
+    plain = ["/home/user/MyProject2/source_files/Main-Page3", "docs/2024/Release-Notes/version2/Install/"]
+    docs = spark.createDataFrame(list(enumerate([f"https://hooks.test.{hook}", f"key {key}", *plain])), DOCS)
+    got = {r["doc_id"]: r["masked"] for r in secret_spans.secret_spans(docs).select(
+        "doc_id", secret_spans.masked(F.col("text"), F.col("secrets")).alias("masked")).collect()}
+    assert got == {0: "https://hooks.test.[secret]", 1: "key [secret]", 2: plain[0], 3: plain[1]}
+
+
 def test_exact_copies_check_full_texts_when_digests_collide(spark):
     rows = [(3, "a b"), (1, "ab"), (2, "a  b"), (4, None), (5, " \t"), (6, "other"), (6, "other"), (None, "other"), (7, "x" * 200_000)]
     docs = stored(spark.createDataFrame([(*r, "f", 1) for r in rows], f"{DOCS}, file string, digest int").coalesce(1), "test")

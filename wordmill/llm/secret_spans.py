@@ -47,11 +47,14 @@ CLASSES = (
               r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])"
               r"[A-Za-z0-9+/_=-]{20,}", 20, 3.7),
 )
-#: Candidates that look random but are public by nature: UUIDs, subresource hashes, paths, placeholders.
+#: A word of a path: letters in a natural mix of cases with a short number behind, or a number.
+PATH_WORD = r"(?:(?:[A-Za-z][a-z]{0,19}(?:[A-Z][a-z]{2,14})*|[A-Z]{1,6})[0-9]{0,4}|[0-9]+)"
+PATH_PART = rf"{PATH_WORD}(?:[_-]{PATH_WORD})*"
+#: Candidates that look random but are public by nature: UUIDs, subresource hashes, paths of words only, placeholders.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^sha(256|384|512)-",
-    r"^/?([A-Za-z][a-z]*/)+",
+    rf"^/?(?:{PATH_PART}/)+(?:{PATH_PART})?$",
     r"(?i)example|placeholder|changeme|xxxx|0123456789",
 )
 
