@@ -149,3 +149,19 @@ def test_a_sending_split_over_batches_counts_in_full(spark, scratch):
         jobs.start_delta_stream(jobs.table_stream(spark, landing, "count_deltas"), table, invalid,
                                 os.path.join(scratch, "sent-state")).awaitTermination()
     assert {r.word: r.cnt for r in table.read().collect()} == {"a": 1, "b": 2, "c": 4}
+
+
+def test_lines_that_landed_together_are_judged_alike_in_any_batch(spark, scratch):
+    start = datetime(2026, 1, 1)
+    # Made-up lines: written hour, landing hour; the last two landed at the same instant.
+    hours = [("x", 5, 6), ("y", 9, 10), ("z", 4, 10), ("late", 4, 11)]
+    for i, (word, written, landed) in enumerate(hours):
+        land(spark, f"{scratch}/in", i, [(word, 1, "p", word, start + timedelta(hours=written), start + timedelta(hours=landed))])
+    for files in (1, None):
+        table, closed = (VersionedTable(spark, f"{scratch}/{name}-{files}", key=["window_start", "word"], schema=jobs.HOURLY_SCHEMA)
+                         for name in ("hourly", "closed"))
+        run(jobs.start_hourly_counts(jobs.table_stream(spark, f"{scratch}/in", "line_feed", files), table, closed,
+                                     f"{scratch}/state-{files}"))
+        assert sorted((r.window_start.hour, r.word, r.cnt) for r in table.read().collect()) == [
+            (4, "z", 1), (5, "x", 1), (9, "y", 1)]
+        assert sorted((r.window_start.hour, r.word, r.cnt) for r in closed.read().collect()) == [(4, "z", 1), (5, "x", 1)]

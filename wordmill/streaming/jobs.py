@@ -201,36 +201,65 @@ def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
 HOURLY_SCHEMA = "window_start TIMESTAMP, word STRING, cnt BIGINT"
 
 
+def _largest(*values: int | None) -> int | None:
+    return max((v for v in values if v is not None), default=None)
+
+
+def written_before(lines: DataFrame) -> DataFrame:
+    """Per ``landed_at``: ``g``, its largest ``w``, and ``before``, the largest of earlier landings.
+
+    Landing times are ordered within their hour only; whole hours add one row each.
+    """
+    earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    hour = Window.partitionBy("hour").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    landings = lines.groupBy("landed_at").agg(F.max("w").alias("g")).withColumn("hour", utc_hour("landed_at"))
+    hours = (landings.groupBy("hour").agg(F.max("g").alias("g"), F.min("landed_at").alias("landed_at"))
+             .select("hour", F.max("g").over(earlier).alias("hours_before")))
+    within = landings.withColumn("within", F.max("g").over(hour))
+    return (within.join(hours, within["hour"].eqNullSafe(hours["hour"]))
+            .select("landed_at", "g", F.greatest("within", "hours_before").alias("before")))
+
+
 def start_hourly_counts(feed: DataFrame, table: VersionedTable, closed: VersionedTable, checkpoint: str,
                         allowance_micros: int = LATE_ALLOWANCE_MICROS) -> StreamingQuery:
     """Count tokens per writing hour, dropping lines more than the allowance behind.
 
     A line is late when its ``written_at`` is more than the allowance before the largest
     ``written_at`` of lines that landed strictly earlier. Within a batch that maximum is
-    a running maximum over the batch's landing times, on top of the maximum carried in
-    the previous commit, so the result does not depend on how landings are cut into
-    batches. Counts are committed as additive layers; an hour is emitted to ``closed``
-    once the clock has moved far enough that no later line can enter it.
+    a running maximum over the batch's landing times. Each commit carries the last landing
+    time with the maximum before it and the maximum overall, so lines that landed together
+    are judged alike in whatever batches they come. Counts are committed as additive
+    layers; an hour is emitted to ``closed`` once the clock has moved so far that no line
+    of a later landing can enter it. Lines that landed together with the newest one still
+    can, and add to what was emitted.
     """
     ensure_started(table, None)
     ensure_started(closed, None)
     lines = distinct_feed_lines(feed).where(F.col("written_at").isNotNull())
 
     def apply(batch: DataFrame, batch_id: int, previous: int | None) -> None:
-        prev_max = table.commit_info(previous).get("meta", {}).get("max_written_us") if previous else None
+        carried = table.commit_info(previous).get("meta", {}) if previous is not None else {}
+        prev_max, prev_earlier, prev_landed = (
+            carried.get(k) for k in ("max_written_us", "earlier_written_us", "last_landed_us"))
         lines_us = batch.select("landed_at", F.unix_micros("written_at").alias("w"), "line")
-        per_landing = lines_us.groupBy("landed_at").agg(F.max("w").alias("g"))
-        earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-        before = per_landing.select("landed_at", F.max("g").over(earlier).alias("before"))
-        floor = F.greatest(F.col("before"), F.lit(prev_max).cast("bigint"))
+        before = written_before(lines_us).cache()
+        newest = before.agg(F.max("g").alias("g"), F.max(F.unix_micros("landed_at")).alias("landed"),
+                            F.max_by("before", "landed_at").alias("before")).first()
+        floor = F.lit(prev_max).cast("bigint")
+        if prev_landed is not None:
+            floor = F.when(F.unix_micros("landed_at") > prev_landed, floor).otherwise(F.lit(prev_earlier).cast("bigint"))
+        floor = F.greatest(F.col("before"), floor)
         kept = lines_us.join(before, "landed_at").where(
             floor.isNull() | (F.col("w") >= floor - F.lit(allowance_micros)))
         hour_start = F.timestamp_micros(F.col("w") - F.pmod("w", F.lit(MICROS_PER_HOUR)))
         counts = (kept.select(hour_start.alias("window_start"), F.explode(whitespace_tokens("line")).alias("word"))
                   .groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("cnt"))).cache()
-        batch_max = lines_us.agg(F.max("w")).first()[0]
-        known = [x for x in (prev_max, batch_max) if x is not None]
-        new_max = max(known) if known else None
+        new_max = _largest(prev_max, newest["g"])
+        if newest["landed"] is None or prev_landed is not None and newest["landed"] < prev_landed:
+            landed, earlier = prev_landed, _largest(prev_earlier, newest["g"])
+        else:
+            landed = newest["landed"]
+            earlier = _largest(prev_earlier if landed == prev_landed else prev_max, newest["before"])
         version = batch_version(batch_id)
         if new_max is not None:
             horizon = new_max - allowance_micros
@@ -239,16 +268,18 @@ def start_hourly_counts(feed: DataFrame, table: VersionedTable, closed: Versione
             closing = end <= F.lit(horizon)
             if low is not None:
                 closing = closing & (end > F.lit(low))
-            so_far = table.read(previous).unionByName(counts)
-            done = (so_far.where(closing).groupBy("window_start", "word")
-                    .agg(F.sum("cnt").cast("bigint").alias("cnt")))
+            done = table.read(previous).unionByName(counts).where(closing)
+            if low is not None:
+                done = done.unionByName(counts.where(end <= F.lit(low)))
+            done = done.groupBy("window_start", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
             try:
-                closed.commit(done, version, kind="append", fold_every=FOLD_EVERY)
+                closed.commit(done, version, kind="add", fold_every=FOLD_EVERY)
             except CommitConflict:
                 pass  # emitted before a restart; the table commit below was still missing
-        table.commit(counts, version, kind="add", meta={"max_written_us": new_max},
-                     fold_every=FOLD_EVERY)
+        table.commit(counts, version, kind="add", fold_every=FOLD_EVERY, meta={
+            "max_written_us": new_max, "earlier_written_us": earlier, "last_landed_us": landed})
         counts.unpersist()
+        before.unpersist()
 
     writer = lines.writeStream.foreachBatch(once_per_batch(table, apply))
     return _start(writer, checkpoint)
