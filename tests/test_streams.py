@@ -165,3 +165,19 @@ def test_lines_that_landed_together_are_judged_alike_in_any_batch(spark, scratch
         assert sorted((r.window_start.hour, r.word, r.cnt) for r in table.read().collect()) == [
             (4, "z", 1), (5, "x", 1), (9, "y", 1)]
         assert sorted((r.window_start.hour, r.word, r.cnt) for r in closed.read().collect()) == [(4, "z", 1), (5, "x", 1)]
+
+
+def test_progress_report_holds_every_batch(spark, scratch):
+    for i in range(3):
+        land(spark, f"{scratch}/in", i, feed_rows(i, ["a b"] * (i + 1)))
+    table = VersionedTable(spark, f"{scratch}/observed")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    try:
+        query = jobs.start_observed_counts(jobs.table_stream(spark, f"{scratch}/in", "line_feed", 1), table, f"{scratch}/state")
+        run(query)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert len(query.recentProgress) < 3
+    rows = jobs.progress_report(spark, table).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.n_rows, r.n_tokens) for r in rows] == [(0, 1, 2), (1, 2, 4), (2, 3, 6)]
+    assert all(r.seconds > 0 and r.tokens_per_second > 0 and r.started for r in rows)

@@ -10,6 +10,9 @@ deduplication and per-hour sketches.
 
 from __future__ import annotations
 
+import time
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +23,7 @@ from wordmill.operators import merges
 from wordmill.sources.files import is_hidden, relative_path
 from wordmill.sources.store import CommitConflict, VersionedTable
 from wordmill.sources.tables import SCHEMAS
-from wordmill.streaming.epochs import batch_version, ensure_started, once_per_batch
+from wordmill.streaming.epochs import FIRST_BATCH_VERSION, batch_version, ensure_started, once_per_batch
 
 LINE_KEY = ["feed_file", "line_no"]
 ANY_AGE = "36500d"  # files are read however much older they are than the newest one
@@ -144,9 +147,11 @@ def start_observed_counts(feed: DataFrame, table: VersionedTable, checkpoint: st
 
     Each batch observes ``n_lines`` and ``n_tokens`` while its tokens are counted; the
     stream publishes them as the observed metric ``ingest`` of every batch, and each
-    commit stores its batch's values, so totals survive stops and restarts exactly.
+    commit stores its batch's values with its start and duration, so totals and progress
+    survive stops and restarts exactly.
     """
     ensure_started(table, None)
+    began = {}
     published = feed.observe("ingest", F.count(F.lit(1)).alias("n_lines"),
                              F.sum(F.size(normalized_tokens("line"))).alias("n_tokens"))
 
@@ -159,13 +164,20 @@ def start_observed_counts(feed: DataFrame, table: VersionedTable, checkpoint: st
 
         def metrics() -> dict:
             got = seen.get
-            return {"n_lines": int(got.get("n_lines") or 0), "n_tokens": int(got.get("n_tokens") or 0)}
+            started, clock = began.pop(batch_id)
+            return {"n_lines": int(got.get("n_lines") or 0), "n_tokens": int(got.get("n_tokens") or 0),
+                    "started": started, "seconds": time.monotonic() - clock}
 
         table.commit(counts, batch_version(batch_id), kind="add", meta_after_write=metrics,
                      fold_every=FOLD_EVERY)
 
-    writer = published.writeStream.foreachBatch(once_per_batch(table, apply))
-    return _start(writer, checkpoint)
+    counted = once_per_batch(table, apply)
+
+    def timed(batch: DataFrame, batch_id: int) -> None:
+        began[batch_id] = datetime.now(timezone.utc).isoformat(timespec="milliseconds"), time.monotonic()
+        counted(batch, batch_id)
+
+    return _start(published.writeStream.foreachBatch(timed), checkpoint)
 
 
 def ingest_totals(spark: SparkSession, table: VersionedTable) -> DataFrame:
@@ -178,20 +190,20 @@ def ingest_totals(spark: SparkSession, table: VersionedTable) -> DataFrame:
     return spark.createDataFrame([(lines, tokens)], "n_lines BIGINT, n_tokens BIGINT")
 
 
-def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """Per micro-batch ingest rate of a finished or running query, like a progress ticker.
+def progress_report(spark: SparkSession, table: VersionedTable) -> DataFrame:
+    """Ingest rate of every micro-batch that ``start_observed_counts`` committed, like a progress ticker.
 
-    ``batch_id, n_rows, n_tokens`` (from the ``ingest`` observed metric when the plan
-    publishes one), ``seconds`` of wall-clock time and ``tokens_per_second``. Only the
-    query's progress records, a few numbers per batch, pass through the Spark driver.
+    ``batch_id, n_rows, n_tokens``, ``seconds`` of wall-clock time from the start of the
+    batch until its counts were written, ``tokens_per_second`` and ``started``. It covers
+    all runs of the stream, however many batches they had, also while one is running.
     """
     rows = []
-    for p in query.recentProgress:
-        seconds = (p.batchDuration or 0) / 1000.0
-        observed = (p.observedMetrics or {}).get("ingest")
-        tokens = int(observed["n_tokens"] or 0) if observed is not None else None
-        rate = tokens / seconds if tokens is not None and seconds > 0 else None
-        rows.append((p.batchId, p.numInputRows, tokens, seconds, rate, p.timestamp))
+    for v in table.versions():
+        meta = table.commit_info(v).get("meta", {})
+        if "n_tokens" in meta:
+            tokens, seconds = meta["n_tokens"], meta.get("seconds")
+            rows.append((v - FIRST_BATCH_VERSION, meta["n_lines"], tokens, seconds,
+                         tokens / seconds if seconds else None, meta.get("started")))
     return spark.createDataFrame(rows, "batch_id BIGINT, n_rows BIGINT, n_tokens BIGINT, seconds DOUBLE, "
                                        "tokens_per_second DOUBLE, started STRING")
 
