@@ -77,6 +77,23 @@ def test_export_writes_one_ordered_file_and_refuses_to_overwrite(spark, scratch)
         assert "already exists" in str(exc).lower() or "path" in str(exc).lower()
 
 
+def test_export_sorts_and_writes_in_several_tasks(spark, scratch):
+    table = spark.range(0, 3000, 1, 6).selectExpr("CAST(id AS STRING) AS word", "id AS cnt")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.sparkContext.setJobGroup("export", "export")
+    try:
+        sinks.single_sorted_file(table, os.path.join(scratch, "wide"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("export") for s in tracker.getJobInfo(j).stageIds]
+    last = max((s for s in stages if s and s.numCompletedTasks), key=lambda s: s.stageId)
+    assert last.numTasks > 1
+    with open(os.path.join(scratch, "wide", "part-00000.txt"), "rb") as f:
+        assert f.read().splitlines() == [b"%d\t%d" % (int(w), int(w)) for w in sorted(map(str, range(3000)))]
+
+
 def test_late_counts_add_to_their_day_and_leave_other_days(spark, scratch):
     out = os.path.join(scratch, "by-day")
     schema = "day DATE, word STRING, cnt BIGINT"

@@ -6,6 +6,8 @@ holding a quote or an empty key keeps its exact bytes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +35,30 @@ def partitioned_sorted_output(df: DataFrame, path: str, n: int = 10) -> None:
 def single_sorted_file(df: DataFrame, path: str) -> None:
     """Write one totally ordered ``word<TAB>cnt`` file; fail if ``path`` exists.
 
-    The range exchange sorts in parallel; only the final concatenation into one file
-    is serial, which a single output file requires anyway.
+    Ranges of words are sorted and written in parallel, then joined as bytes.
     """
-    tsv_sink(df.orderBy("word").coalesce(1), path)
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop
+    fs = hadoop.fs.Path(path).getFileSystem(conf)
+    if fs.exists(hadoop.fs.Path(path)):
+        raise FileExistsError(f"{path} already exists")
+    ranges = hadoop.fs.Path(f"{path}/_ranges-{uuid.uuid4().hex}")
+    df.orderBy("word").select(tsv_line().alias("value")).write.option("compression", "none").text(ranges.toString())
+    joined = hadoop.fs.Path(ranges, "joined")
+    out = fs.create(joined, False)
+    try:
+        for part in sorted((f.getPath() for f in fs.listStatus(ranges)), key=lambda p: p.getName()):
+            if part.getName().startswith("part-"):
+                rows = fs.open(part)
+                try:
+                    hadoop.io.IOUtils.copyBytes(rows, out, 1 << 20, False)
+                finally:
+                    rows.close()
+    finally:
+        out.close()
+    if not fs.rename(joined, hadoop.fs.Path(f"{path}/part-00000.txt")):
+        raise OSError(f"could not publish the file in {path}")
+    fs.delete(ranges, True)
 
 
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:
