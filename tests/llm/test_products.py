@@ -50,8 +50,12 @@ def test_search_stops_at_the_bounds():
             Counted.rows += len(key)
             return np.asarray(self)[key]
 
+        def __matmul__(self, other):
+            Counted.rows += len(self)
+            return np.asarray(self) @ other
+
     for q in vectors[::100]:
-        places, scores = products.best_of_block(q, products.distances(q[None], pivots)[0], vectors.view(Counted), table,
+        places, scores = products.best_of_block(q, products.distances(q[None], pivots)[0], vectors.view(Counted), table.T,
                                                 (vectors ** 2).sum(1), 5)
         want = np.lexsort((np.arange(1000), -(vectors @ q)))[:5]
         assert places.tolist() == want.tolist() and scores.tolist() == (vectors @ q)[want].tolist()

@@ -48,16 +48,20 @@ def best_of_block(query: np.ndarray, to_pivots: np.ndarray, vectors: np.ndarray,
                   k: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and products of the ``k`` largest products with ``query``, ties to the first place.
 
-    ``table`` and ``lengths`` hold the distances to the pivots and the squared length of each vector.
+    ``table`` holds a row of distances for each pivot, ``lengths`` the squared length of each vector.
     """
     square = query @ query
-    apart = np.abs(table - to_pivots).max(1)
+    apart = np.abs(table - to_pivots[:, None]).max(0)
     bounds = (square + lengths - apart ** 2) / 2 + 1e-9 * (square + lengths)  # rounding must not lower a bound
     order = np.argsort(-bounds, kind="stable")
     places, scores, done, step = order[:0], bounds[:0], 0, 4 * k
     while done < len(order) and (len(places) < k or bounds[order[done]] >= scores[-1]):
         part = order[done:done + step]
-        places, scores = np.append(places, part), np.append(scores, vectors[part] @ query)
+        few = 4 * len(part) < len(vectors)  # else one product with all is faster than picking rows
+        places, scores = np.append(places, part), np.append(scores, vectors[part] @ query if few else (vectors @ query)[part])
+        if len(scores) > k:
+            high = scores >= np.partition(scores, -k)[-k]
+            places, scores = places[high], scores[high]
         first = np.lexsort((places, -scores))[:k]
         places, scores, done, step = places[first], scores[first], done + step, 4 * step
     return places, scores
@@ -69,7 +73,7 @@ def _search(k: int):
         asked, held = rows[rows["asks"]], rows[~rows["asks"]].sort_values("id")
         if not len(asked) or not len(held):
             return pd.DataFrame({"query": [], "id": [], "score": []}, dtype="int64")
-        vectors, table, ids = np.stack(held["vector"]), np.stack(held["distances"]), held["id"].to_numpy()
+        vectors, table, ids = np.stack(held["vector"]), np.stack(held["distances"], axis=1), held["id"].to_numpy()
         lengths = (vectors ** 2).sum(1)
         found = [best_of_block(*query, vectors, table, lengths, k) for query in zip(asked["vector"], asked["distances"], strict=True)]
         places, scores = map(np.concatenate, zip(*found, strict=True))
