@@ -31,6 +31,9 @@ CASES = {
     "ingest_rate_by_hour": (feed.ingest_rate_by_hour, feed.INGEST_RATE_BY_HOUR_SQL),
     "vocabulary_growth_by_day": (feed.vocabulary_growth_by_day, feed.VOCABULARY_GROWTH_BY_DAY_SQL),
     "resent_feed_files": (feed.resent_feed_files, feed.RESENT_FEED_FILES_SQL),
+    "next_word_frequencies": (feed.next_word_frequencies, feed.NEXT_WORD_FREQUENCIES_SQL),
+    "trending_words": (feed.trending_words, feed.TRENDING_WORDS_SQL),
+    "entry_history": (keyed.entry_history, keyed.ENTRY_HISTORY_SQL),
     "upsert_overwrite": (keyed.upsert_overwrite, keyed.UPSERT_OVERWRITE_SQL),
     "insert_if_absent": (keyed.insert_if_absent, keyed.INSERT_IF_ABSENT_SQL),
     "merge_add": (keyed.merge_add, keyed.MERGE_ADD_SQL),

@@ -108,3 +108,35 @@ def document_frequency(lines: DataFrame, col: str = "line",
     return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"),
                                         F.sum("nl").cast("bigint").alias("n_lines"),
                                         F.sum("c").cast("bigint").alias("cnt"))
+
+
+def next_word_frequencies(lines: DataFrame, col: str = "line") -> DataFrame:
+    """Neighbouring normalized words of each line: ``word, next_word, cnt`` and ``share`` of the first word's pairs.
+
+    Pairs and then first words are counted by aggregates, so no task gathers the followers of
+    a frequent word; adaptive execution splits such a word in the join that brings the sums.
+    """
+    words = F.array_remove(normalized_tokens(col), "")
+    pairs = F.arrays_zip(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))).alias("word"),
+                         F.slice(words, 2, F.size(words)).alias("next_word"))
+    counts = lines.select(F.inline(pairs)).groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("cnt"))
+    totals = counts.groupBy("word").agg(F.sum("cnt").alias("total"))
+    return counts.join(totals, "word").select("word", "next_word", "cnt", (F.col("cnt") / F.col("total")).alias("share"))
+
+
+def trending_words(lines: DataFrame, n: int, col: str = "line") -> DataFrame:
+    """The ``n`` words of each ``day`` with the highest growth against the week before.
+
+    ``day, rank, word, cnt, cnt_week_before, growth``, with growth = (7 cnt + 7) /
+    (cnt_week_before + 7), ties to the word that sorts first. The first seven calendar days
+    have no full week before them and give no rows.
+    """
+    counts = count_tokens(tokenize_normalized(lines, col, keep=["day"]).where(F.col("word") != ""), by=["day"])
+    week = Window.partitionBy("word").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    before = F.coalesce(F.sum("cnt").over(week), F.lit(0)).cast("bigint")
+    first = lines.agg(F.min("day").alias("first_day"))
+    grown = (counts.withColumn("cnt_week_before", before).join(F.broadcast(first), F.col("day") >= F.date_add("first_day", 7))
+             .withColumn("growth", (7 * F.col("cnt") + 7) / (F.col("cnt_week_before") + 7)))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.col("growth").desc(), "word"))
+    return grown.withColumn("rank", rank).where(F.col("rank") <= n).select(
+        "day", "rank", "word", "cnt", "cnt_week_before", "growth")

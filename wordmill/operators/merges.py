@@ -9,7 +9,7 @@ repeated a million times in the changes costs one row in the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 VALID_OPS = ("put", "put_if_absent", "add")
@@ -149,3 +149,43 @@ def apply_change_log(table: DataFrame, updates: DataFrame) -> DataFrame:
                        .alias("new_cnt")))
     return (table.join(changed, "word", "full_outer")
             .select("word", F.coalesce(F.col("new_cnt"), F.col("cnt")).alias("cnt")))
+
+
+def entry_history(table: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every span over which an entry kept one value: ``word, from_change_set, to_change_set, cnt``.
+
+    The log is applied as in ``apply_change_log``; what a word holds at the end of a change
+    set counts. ``from_change_set`` is null for stored values, ``to_change_set`` for current
+    ones. The operations of a word within a set are first combined into one, by aggregates, so
+    only one row per word and set has to be put in order.
+    """
+    pos = F.struct("seq", "cnt", normalized_op().alias("op"))
+    valid = updates.where(change_reason().isNull()).select("word", "change_set", "cnt", normalized_op().alias("op"), pos.alias("pos"))
+    key = ["word", "change_set"]
+    marks = valid.groupBy(*key).agg(F.max(F.when(F.col("op") == "put", F.col("pos"))).alias("put"), F.min("pos").alias("first"))
+    adds = (valid.where(F.col("op") == "add").join(marks.select(*key, "put"), key)
+            .where(F.col("put").isNull() | (F.col("pos") > F.col("put"))).groupBy(*key).agg(F.sum("cnt").alias("added")))
+    added = F.coalesce("added", F.lit(0))
+    # what the set adds to a value, what it sets, and what it makes of a missing value
+    sets = marks.join(adds, key, "left").select(
+        *key, added.alias("added"), (F.col("put.cnt") + added).alias("put"),
+        (added + F.when(F.col("first.op") == "put_if_absent", F.col("first.cnt")).otherwise(0)).alias("fresh"))
+    stored = table.select("word", F.lit(None).cast("bigint").alias("change_set"), F.lit(0).alias("added"),
+                          F.col("cnt").alias("put"), F.col("cnt").alias("fresh"))
+
+    in_order = Window.partitionBy("word").orderBy(F.col("change_set").asc_nulls_first())
+    start = F.coalesce("put", F.when(F.row_number().over(in_order) == 1, F.col("fresh")))
+    rows = stored.unionByName(sets).withColumn("start", start)
+    rows = rows.withColumn("part", F.count("start").over(in_order))  # sums begin anew where a value is set
+    within = Window.partitionBy("word", "part").orderBy(F.col("change_set").asc_nulls_first())
+    rows = rows.withColumn("cnt", F.sum(F.coalesce("start", "added")).over(within).cast("bigint"))
+    changed = rows.withColumn("before", F.lag("cnt").over(in_order)).where("before IS NULL OR before != cnt")
+    return changed.select("word", F.col("change_set").alias("from_change_set"),
+                          F.lead("change_set").over(in_order).alias("to_change_set"), "cnt")
+
+
+def entries_after(history: DataFrame, change_set: int) -> DataFrame:
+    """The table as it was after ``change_set``, from an ``entry_history``: ``word, cnt``."""
+    begun = F.col("from_change_set").isNull() | (F.col("from_change_set") <= change_set)
+    open_still = F.col("to_change_set").isNull() | (F.col("to_change_set") > change_set)
+    return history.where(begun & open_still).select("word", "cnt")

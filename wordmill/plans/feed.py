@@ -93,6 +93,17 @@ def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return counting.document_frequency(counting.distinct_lines(_feed(spark, data_dir)))
 
 
+def next_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which normalized word follows which within a line, and how often: ``word, next_word, cnt, share``."""
+    return counting.next_word_frequencies(counting.distinct_lines(_feed(spark, data_dir)))
+
+
+def trending_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` words of each landing day that grew most against the seven days before."""
+    lines = counting.distinct_lines(_feed(spark, data_dir)).withColumn("day", utc_day("landed_at"))
+    return counting.trending_words(lines, n)
+
+
 def case_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens that differ only in case: ``folded, n_spellings, spellings, cnt``."""
     return counting.case_variant_groups(word_count(spark, data_dir))
@@ -352,6 +363,31 @@ SELECT word, count(DISTINCT feed_file) AS n_files,
 FROM toks WHERE word <> '' GROUP BY word
 """
 
+# Normalized tokens of each distinct line, in order and without the empty one.
+_LINE_TOKENS = r"""
+WITH lines AS (
+  SELECT feed_file, line_no, landed_at, [x FOR x IN string_split(trim(regexp_replace(replace(lower(
+           replace(line, chr(304), 'i' || chr(775))), '''', ''), '[^a-z0-9_]+', ' ', 'g')), ' ') IF x <> ''] AS t
+  FROM (SELECT DISTINCT feed_file, line_no, landed_at, line FROM line_feed))
+"""
+
+NEXT_WORD_FREQUENCIES_SQL = _LINE_TOKENS + r"""
+, pairs AS (SELECT t[i] AS word, t[i + 1] AS next_word FROM (SELECT t, unnest(range(1, len(t))) AS i FROM lines))
+SELECT word, next_word, count(*) AS cnt, count(*) / sum(count(*)) OVER (PARTITION BY word) AS share
+FROM pairs GROUP BY word, next_word
+"""
+
+TRENDING_WORDS_SQL = _LINE_TOKENS + r"""
+, c AS (SELECT CAST(landed_at AS DATE) AS day, word, count(*) AS cnt
+        FROM (SELECT landed_at, unnest(t) AS word FROM lines) GROUP BY ALL),
+g AS (SELECT a.day, a.word, a.cnt, CAST(coalesce(sum(b.cnt), 0) AS BIGINT) AS cnt_week_before
+      FROM c a LEFT JOIN c b ON a.word = b.word AND b.day BETWEEN a.day - 7 AND a.day - 1 GROUP BY a.day, a.word, a.cnt),
+r AS (SELECT day, word, cnt, cnt_week_before, (7 * cnt + 7) / (cnt_week_before + 7) AS growth FROM g
+      WHERE day >= (SELECT CAST(min(landed_at) AS DATE) + 7 FROM line_feed))
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY growth DESC, word) AS INTEGER) AS rank, word, cnt, cnt_week_before, growth
+FROM r QUALIFY rank <= 10
+"""
+
 CASE_VARIANT_GROUPS_SQL = r"""
 WITH wc AS (SELECT word, count(*) AS cnt
             FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM line_feed)

@@ -9,17 +9,19 @@ from __future__ import annotations
 
 import logging
 import math
+import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import normalized_tokens, token_count, whitespace_tokens
+from wordmill.functions.time import utc_day
 from wordmill.operators import counting, merges, sinks
 from wordmill.session import new_run_dir, shared_dir
 from wordmill.sources.files import (
     BOM, file_lines, is_compressed, is_hidden, raw_text, read_text_folder, readable_files,
-    split_lines, strip_bom,
+    relative_path, split_lines, strip_bom,
 )
 from wordmill.sources.store import CommitConflict, VersionedTable
 from wordmill.sources.tables import read_table, spread
@@ -110,12 +112,14 @@ def duplicate_file_texts(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("n_files") >= 2))
 
 
+def content_day() -> Column:
+    """The date that a file's path ends with, before its name."""
+    return F.make_date(*(F.regexp_extract("path", CONTENT_DATE_PATTERN, i).try_cast("int") for i in (1, 2, 3)))
+
+
 def content_date_counts(files: DataFrame) -> DataFrame:
     """Counts per content date taken from the path: ``day, word, cnt``."""
-    day = F.make_date(F.regexp_extract("path", CONTENT_DATE_PATTERN, 1).cast("int"),
-                      F.regexp_extract("path", CONTENT_DATE_PATTERN, 2).cast("int"),
-                      F.regexp_extract("path", CONTENT_DATE_PATTERN, 3).cast("int"))
-    toks = _file_tokens(files.withColumn("day", day), ["day"])
+    toks = _file_tokens(files.withColumn("day", content_day()), ["day"])
     return counting.count_tokens(toks, by=["day"])
 
 
@@ -238,6 +242,110 @@ def resumable_file_load(spark: SparkSession, data_dir: str, runs: int = 3) -> Da
     return table.read()
 
 
+def add_text_folder(table: VersionedTable, folder: str) -> int:
+    """Add the words of every text file under ``folder`` that ``table`` doesn't hold yet; returns how many.
+
+    Files may be of any size: Spark reads a large one in splits, by several tasks, and a line
+    that a split cuts belongs whole to the task where it starts. So no task holds a file, only
+    a line has to fit one; gzip files can't be split and are read by one task each. The names
+    read are committed with the counts. A run that finds nothing new changes nothing.
+    """
+    spark = table.spark
+    shared_dir(spark)  # checkpoint() below needs the shared folder
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    listed = listed.select("path", relative_path("path", folder).alias("name")).where(~is_hidden("name"))
+    while True:
+        version = table.latest()
+        done = table.applied_ids(-1 if version is None else version, schema="name STRING")
+        new = listed.join(done, "name", "left_anti").checkpoint()
+        # the reader takes names as patterns, so what a pattern would expand is escaped
+        paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", r["path"]) for r in new.select("path").collect()]
+        if not paths:
+            return 0
+        counts = counting.word_count(spark.read.text(paths), "value")
+        try:
+            table.commit(counts, (version if version is not None else -1) + 1, kind="add", ids=new.select("name"),
+                         fold_every=LOAD_FOLD_EVERY, meta={"job": "add_text_folder"})
+            return len(paths)
+        except CommitConflict:
+            continue
+
+
+def withdraw_files(table: VersionedTable, files: DataFrame) -> int:
+    """Take the words of ``files`` back out of a table that ``load_files_in_order`` filled; returns how many files.
+
+    Only files that were loaded and not withdrawn before are taken out, so a repeated
+    withdrawal changes nothing, and a later load leaves them out. Their counts are committed
+    as a layer of negative values; a word that nothing else holds is gone. Earlier versions
+    still show the counts with the files.
+    """
+    shared_dir(table.spark)  # checkpoint() below needs the shared folder
+    while True:
+        version = table.latest()
+        if version is None:
+            return 0
+        loaded = table.applied_ids(version, job="load_files_in_order")
+        present = loaded.join(table.applied_ids(version, job="withdraw_files"), "id", "left_anti")
+        ids = files.select(F.col("file_id").alias("id")).join(present, "id", "left_semi").distinct().checkpoint()
+        n = ids.count()
+        if not n:
+            return 0
+        counts = landed_word_count(files.join(ids.withColumnRenamed("id", "file_id"), "file_id", "left_semi"))
+        try:
+            table.commit(counts.select("word", (-F.col("cnt")).alias("cnt")), version + 1, kind="add", ids=ids,
+                         fold_every=LOAD_FOLD_EVERY, meta={"job": "withdraw_files"})
+            return n
+        except CommitConflict:
+            continue
+
+
+def source_withdrawal(spark: SparkSession, data_dir: str, kind: str = "mail") -> DataFrame:
+    """Load all files into the stored totals, then withdraw those from source folders of one kind."""
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'withdrawal')}/table")
+    table.commit(read_table(spark, data_dir, "word_totals"), 0)
+    files = _files(spark, data_dir)
+    load_files_in_order(table, files)
+    sources = read_table(spark, data_dir, "source_dirs").where(F.col("kind") == kind).select("source_id")
+    withdraw_files(table, files.join(sources, "source_id", "left_semi"))
+    return table.read()
+
+
+DAY_COUNTS_SCHEMA = "day DATE, word STRING, cnt BIGINT"
+
+
+def add_day_counts(table: VersionedTable, files: DataFrame) -> DataFrame:
+    """Add ``files`` to the counts per content date in ``table``, and return every count that this changed.
+
+    ``table`` has the key day and word and DAY_COUNTS_SCHEMA. The new counts are a layer of
+    their own: days without new files stay as they are, and the version before keeps its
+    counts. Returns ``day, word, cnt_before, cnt_after``, for those who have read that version.
+    """
+    shared_dir(table.spark)  # checkpoint() below needs the shared folder
+    counts = content_date_counts(files).checkpoint()
+    while True:
+        version = table.latest()
+        try:
+            table.commit(counts, (version if version is not None else -1) + 1, kind="add",
+                         fold_every=LOAD_FOLD_EVERY, meta={"job": "add_day_counts"})
+            break
+        except CommitConflict:
+            continue
+    before = table.read(version) if version is not None else table.empty()
+    both = (before.select("day", "word", F.col("cnt").alias("old"), F.lit(0).alias("new"))
+            .unionByName(counts.select("day", "word", F.lit(0).alias("old"), F.col("cnt").alias("new"))))
+    return (both.groupBy("day", "word").agg(F.sum("old").alias("old"), F.sum("new").alias("new")).where("new > 0")
+            .select("day", "word", F.col("old").alias("cnt_before"), (F.col("old") + F.col("new")).alias("cnt_after")))
+
+
+def late_file_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the day counts of the files that came in time, add the late ones, and list what they change."""
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'day-counts')}/table", ["day", "word"], DAY_COUNTS_SCHEMA)
+    files = _files(spark, data_dir)
+    late = F.coalesce(utc_day("landed_at") > content_day(), F.lit(False))
+    add_day_counts(table, files.where(~late))
+    return add_day_counts(table, files.where(late))
+
+
 def build_vocabulary(table: VersionedTable, lines: DataFrame, seed: list[tuple[str, int]] | None = None,
                      col: str = "line") -> Observation:
     """Put ``seed`` rows, then add every normalized token not yet stored with value 1.

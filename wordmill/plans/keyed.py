@@ -10,19 +10,26 @@ from __future__ import annotations
 import logging
 import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.operators import merges, sinks
 from wordmill.session import new_run_dir, shared_dir
 from wordmill.sources.store import CommitConflict, VersionedTable
-from wordmill.sources.tables import read_table
+from wordmill.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
 
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "word_totals")
+    """The stored totals; no rows if nothing has been stored yet."""
+    try:
+        return read_table(spark, data_dir, "word_totals")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SCHEMAS["word_totals"])
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +65,11 @@ def apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.apply_change_log(_totals(spark, data_dir), _updates(spark, data_dir))
 
 
+def entry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value each stored entry has had over the log, with the change sets it held between."""
+    return merges.entry_history(_totals(spark, data_dir), _updates(spark, data_dir))
+
+
 def change_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.change_log_quarantine(_updates(spark, data_dir))
 
@@ -287,6 +299,25 @@ SELECT word, CAST(arg_max(val, rn) AS BIGINT) AS cnt FROM s GROUP BY word HAVING
 UNION ALL SELECT word, cnt FROM word_totals WHERE word NOT IN (SELECT word FROM words)
 """
 
+ENTRY_HISTORY_SQL = r"""
+WITH RECURSIVE v AS (
+  SELECT change_set, word, cnt, lower(trim(op)) AS op,
+         row_number() OVER (PARTITION BY word ORDER BY change_set, seq, cnt, lower(trim(op))) AS rn
+  FROM key_updates WHERE lower(trim(op)) IN ('put', 'put_if_absent', 'add') AND cnt IS NOT NULL),
+words AS (SELECT word FROM v UNION SELECT word FROM word_totals),
+s(word, rn, change_set, val) AS (
+  SELECT w.word, 0, CAST(NULL AS BIGINT), t.cnt FROM words w LEFT JOIN word_totals t USING (word)
+  UNION ALL
+  SELECT s.word, s.rn + 1, v.change_set,
+         CASE v.op WHEN 'put' THEN v.cnt WHEN 'put_if_absent' THEN coalesce(s.val, v.cnt) ELSE coalesce(s.val, 0) + v.cnt END
+  FROM s JOIN v ON v.word = s.word AND v.rn = s.rn + 1),
+ends AS (SELECT word, change_set, arg_max(val, rn) AS cnt FROM s WHERE val IS NOT NULL GROUP BY word, change_set),
+changes AS (SELECT *, lag(cnt) OVER (PARTITION BY word ORDER BY change_set NULLS FIRST) AS before FROM ends)
+SELECT word, change_set AS from_change_set,
+       lead(change_set) OVER (PARTITION BY word ORDER BY change_set NULLS FIRST) AS to_change_set, CAST(cnt AS BIGINT) AS cnt
+FROM changes WHERE before IS NULL OR before <> cnt
+"""
+
 CHANGE_LOG_QUARANTINE_SQL = r"""
 SELECT change_set, seq, op, word, cnt,
        CASE WHEN lower(trim(op)) NOT IN ('put', 'put_if_absent', 'add') THEN 'unknown_op' ELSE 'null_cnt' END AS reason

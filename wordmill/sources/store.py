@@ -179,8 +179,9 @@ class VersionedTable:
         if kind == "append" or len(frames) == 1:
             return stacked.drop("_v") if "_v" in stacked.columns else stacked
         values = [c for c in stacked.columns if c not in self.key and c != "_v"]
-        if kind == "add":
-            return stacked.groupBy(*self.key).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
+        if kind == "add":  # a key whose values have all been taken back is gone
+            total = stacked.groupBy(*self.key).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
+            return total.where(F.greatest(*[F.col(c) != 0 for c in values], F.lit(False)))
         latest = F.max_by(F.struct(*values), F.col("_v")).alias("_row")
         return stacked.groupBy(*self.key).agg(latest).select(*self.key, "_row.*")
 
@@ -195,13 +196,18 @@ class VersionedTable:
     def _read_data(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/{folder}")
 
-    def applied_ids(self, version: int | None = None, schema: str = "id BIGINT") -> DataFrame:
-        """Rows recorded as applied by every commit up to ``version`` (default one ``id`` column)."""
+    def applied_ids(self, version: int | None = None, schema: str = "id BIGINT", job: str | None = None) -> DataFrame:
+        """Rows recorded as applied by every commit up to ``version`` (default one ``id`` column).
+
+        With ``job``, only by commits whose ``meta`` names that job.
+        """
         out = self.spark.createDataFrame([], schema)
         for v in self.versions():
             if version is not None and v > version:
                 break
             info = self.commit_info(v)
+            if job and info.get("meta", {}).get("job") != job:
+                continue
             if info.get("ids"):
                 out = out.unionByName(self.spark.read.schema(schema).parquet(f"{self.root}/{info['ids']}"))
             if info.get("inline_ids") and schema == "id BIGINT":

@@ -11,6 +11,7 @@ deduplication and per-hour sketches.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -58,23 +59,30 @@ def _start(df_writer, checkpoint: str, available_now: bool = True) -> StreamingQ
 # -- running counts ----------------------------------------------------------------------
 
 def start_running_counts(tokens: DataFrame, key: list[str], table: VersionedTable, checkpoint: str,
-                         initial: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
+                         initial: DataFrame | None = None, available_now: bool = True,
+                         report: Callable[[int, int], None] | None = None) -> StreamingQuery:
     """Keep ``cnt`` per ``key`` = starting count (0 if absent) + occurrences in the stream.
 
     ``tokens`` is a stream with the ``key`` columns; ``initial`` rows become version 0
     of ``table`` on the first run. Counts add up, so each batch commits only its own
     counts as an additive layer: a batch costs what it holds, never a pass over the
     stored totals, and the table itself is the durable state. Every ``FOLD_EVERY``
-    batches the layers are folded into a snapshot.
+    batches the layers are folded into a snapshot. After each batch ``report`` is called
+    with the tokens counted so far, earlier runs included, and the time in epoch seconds.
     """
     ensure_started(table, initial)
 
-    def apply(batch: DataFrame, batch_id: int, previous: int | None) -> None:
-        delta = batch.groupBy(*key).agg(F.count(F.lit(1)).alias("cnt"))
-        table.commit(delta, batch_version(batch_id), kind="add", fold_every=FOLD_EVERY)
+    def counted(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*key).agg(F.count(F.lit(1)).alias("cnt"))
+
+    def apply(counts: DataFrame, batch_id: int, previous: int | None) -> None:
+        before = table.commit_info(previous)["meta"].get("tokens_so_far", 0) if previous is not None else 0
+        total = before + counts.agg(F.sum("cnt")).first()[0]
+        table.commit(counts, batch_version(batch_id), kind="add", fold_every=FOLD_EVERY, meta={"tokens_so_far": total})
+        if report:
+            report(total, int(time.time()))
 
-    writer = tokens.writeStream.foreachBatch(once_per_batch(table, apply))
-    return _start(writer, checkpoint, available_now)
+    return _start(tokens.writeStream.foreachBatch(once_per_batch(table, apply, counted)), checkpoint, available_now)
 
 
 def start_token_increments(feed: DataFrame, table: VersionedTable, checkpoint: str,
@@ -110,6 +118,20 @@ def start_file_word_counts(spark: SparkSession, folder: str, table: VersionedTab
     return start_running_counts(tokens, ["word"], table, checkpoint)
 
 
+def live_count(spark: SparkSession, folder: str, table: VersionedTable, initial: DataFrame | None = None,
+               report: Callable[[int, int], None] | None = None, watch: bool = False,
+               files_per_batch: int = 1000) -> StreamingQuery:
+    """Add every token of the text files landing under ``folder`` to the stored totals in ``table``.
+
+    ``initial`` totals are stored on the first run. The job stops once it has read what has
+    landed, or with ``watch`` goes on waiting for files. Its checkpoint lies beside the
+    table's versions, so a restart, or another run of the same command, never counts a file
+    twice. Readers see the totals as of the last finished batch all the while.
+    """
+    tokens = text_folder_stream(spark, folder, files_per_batch).select(F.explode(whitespace_tokens("value")).alias("word"))
+    return start_running_counts(tokens, ["word"], table, f"{table.root}/_live-count", initial, not watch, report)
+
+
 # -- vocabulary and ingest metrics -------------------------------------------------------
 
 VOCABULARY_SCHEMA = "word STRING, first_landed_at TIMESTAMP"
