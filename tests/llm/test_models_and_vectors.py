@@ -19,7 +19,7 @@ def test_language_of_held_out_documents(spark, data_root):
 
 
 def test_language_of_odd_texts(spark):
-    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "en"), (4, "123 !?", None), (5, "", "de"),
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "en"), (4, "123 ½ ² !?", None), (5, "", "de"),
             (None, "the", "en")]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     trees = language.train_languages(df)

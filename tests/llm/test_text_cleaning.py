@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -38,6 +39,14 @@ def test_secrets_in_paths_are_found_and_plain_paths_are_not(spark):
     assert got == {0: "https://hooks.test.[secret]", 1: "key [secret]", 2: plain[0], 3: plain[1]}
 
 
+def test_secrets_in_very_long_candidates(spark):
+    # made up for the test
+    texts = ["Abc1/" * 200_000, "Abcd" * 250_000 + "1/x", "/" + "ab-c1_D/" * 100_000, "see Zx81kQ0vBn3LmP9sT7yUa2Wd/" + "Abc1/" * 1000]
+    found = secret_spans.secret_spans(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    assert [len(r["secrets"]) for r in found.orderBy("doc_id").collect()][0::2] == [0, 0]
+    assert found.where("doc_id = 3").first()["secrets"]
+
+
 def test_exact_copies_check_full_texts_when_digests_collide(spark):
     rows = [(3, "a b"), (1, "ab"), (2, "a  b"), (4, None), (5, " \t"), (6, "other"), (6, "other"), (None, "other"), (7, "x" * 200_000)]
     docs = stored(spark.createDataFrame([(*r, "f", 1) for r in rows], f"{DOCS}, file string, digest int").coalesce(1), "test")
@@ -120,3 +129,14 @@ def test_page_text_survives_marks_on_what_wraps_the_article():
     blocks = pages.page_blocks(f'<div class="sidebar"><article><p>{text}</p></article></div><p>Other</p>')
     assert pages.article_text(blocks, pages.likely_article(blocks)) == text.strip()
     assert pages.page_blocks('<form><input>Search</form><div class="ad"><p>Buy</p></div><article></article>') == []
+
+
+def test_page_text_of_very_long_pages_without_end_tags():
+    cells = [f"Cell {i} of the long table" for i in range(35_000)]
+    start = time.monotonic()
+    for page in ("<table><tr><td>" + "<td>".join(cells), "<div>" + "<div>".join(cells), "<ul><li>" + "<li>".join(cells)):
+        blocks = pages.page_blocks(page)
+        assert pages.article_text(blocks, pages.likely_article(blocks)).split("\n")[-30_000:] == cells[-30_000:]
+    assert time.monotonic() - start < 60
+    nested = pages.page_blocks("<table><tr><td>a<table><tr><td>b<td>c</table>d<td>e</table>")
+    assert [(path, text) for path, text, _ in nested] == [("td>", "a"), ("td>td>", "b"), ("td>td>", "c"), ("td>", "d"), ("td>", "e")]

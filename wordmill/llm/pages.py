@@ -40,6 +40,10 @@ TALK_NAMES = re.compile(r"(comments?|commentlist|discussion|disqus|replies|respo
 #: First words of names that tell what the page has besides, as in has-sidebar.
 STATES = frozenset(("has", "no", "with", "without"))
 NEVER_APART = frozenset(("article", "body", "h1", "h2", "h3", "h4", "h5", "h6", "html", "main"))
+#: Elements that end an open cell of their table where they start, with or without an end tag.
+ENDS_CELL = frozenset(("tbody", "td", "tfoot", "th", "thead", "tr"))
+#: Elements inside more than this many others count as beside each other, as in browsers.
+DEEPEST = 512
 END = ">"
 MOST = 0.7
 
@@ -98,6 +102,15 @@ class _Page(HTMLParser):
             self.blocks.append(((path, text, self.linked), parts or ()))
         self.parts, self.linked = [], 0
 
+    def end_cell(self) -> None:
+        """Close the open cell of the innermost table and all that is in it."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in ("td", "th"):
+                del self.open[i:]
+                return
+            if self.open[i][0] == "table":
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag in APART:
             self.flush()
@@ -105,6 +118,8 @@ class _Page(HTMLParser):
                 self.open = []
             elif self.open and self.open[-1][0] == "p":
                 self.open.pop()
+            if tag in ENDS_CELL:
+                self.end_cell()
         self.in_link = 1 if tag == "a" else self.in_link
         if tag in VOID:
             if tag == "br":
@@ -123,7 +138,7 @@ class _Page(HTMLParser):
             part.articles += tag == "article" and not any(map(_marks, names))
             part.paragraphs += tag in ("p", "td")
             part.named |= tag in CONTAINERS and any(ARTICLE_NAMES.search("-".join(n)) and not _marks(n) for n in names)
-        if tag in CONTAINERS or tag in APART or named:
+        if (tag in CONTAINERS or tag in APART or named or tag == "table") and len(self.open) < DEEPEST:
             if tag in CONTAINERS:
                 path += tag + "".join(sorted({"." + "-".join(n) for n in names})) + END
             self.open.append((tag, path, apart))
@@ -193,12 +208,15 @@ def likely_article(blocks: list[tuple[str, str, int]]) -> str | None:
     what the container is called, and how deep it lies. If that is only a part of an
     article, the whole article is named.
     """
-    held: dict[str, int] = {}
+    own: dict[str, int] = {}
     for path, text, linked in blocks:
-        plain, end = max(0, len(text) - 2 * linked), 0
+        own[path] = own.get(path, 0) + max(0, len(text) - 2 * linked)
+    held: dict[str, int] = {}
+    for path, plain in own.items():
+        end = 0
         while end := path.find(END, end) + 1:
             held[path[:end]] = held.get(path[:end], 0) + plain
-    whole = max(1, sum(max(0, len(text) - 2 * linked) for _, text, linked in blocks))
+    whole = max(1, sum(own.values()))
 
     def score(path: str) -> tuple[float, str]:
         own = path[:-1].rpartition(END)[2]

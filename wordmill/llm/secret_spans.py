@@ -48,13 +48,11 @@ CLASSES = (
               r"[A-Za-z0-9+/_=-]{20,}", 20, 3.7),
 )
 #: A word of a path: letters in a natural mix of cases with a short number behind, or a number.
-PATH_WORD = r"(?:(?:[A-Za-z][a-z]{0,19}(?:[A-Z][a-z]{2,14})*|[A-Z]{1,6})[0-9]{0,4}|[0-9]+)"
-PATH_PART = rf"{PATH_WORD}(?:[_-]{PATH_WORD})*"
-#: Candidates that look random but are public by nature: UUIDs, subresource hashes, paths of words only, placeholders.
+PATH_WORD = r"^(?:(?:[A-Za-z][a-z]{0,19}(?:[A-Z][a-z]{2,14}){0,15}|[A-Z]{1,6})[0-9]{0,4}|[0-9]+)$"
+#: Candidates that look random but are public by nature, besides paths of words: UUIDs, subresource hashes, placeholders.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^sha(256|384|512)-",
-    rf"^/?(?:{PATH_PART}/)+(?:{PATH_PART})?$",
     r"(?i)example|placeholder|changeme|xxxx|0123456789",
 )
 
@@ -106,8 +104,19 @@ def peak_entropy(candidate: Column, kind: CharClass) -> Column:
     return F.element_at(F.transform(F.array(codes), walk), 1)
 
 
+def _plain_path(value: Column) -> Column:
+    """Whether slashes, hyphens and underscores part the value into words only.
+
+    The words are matched one by one: a single pattern for all of them would need a stack as
+    deep as the path is long.
+    """
+    path = F.regexp_replace(value, "^/", "")
+    words = F.split(F.regexp_replace(path, "/$", ""), "[/_-]")
+    return F.contains(path, F.lit("/")) & F.forall(words, lambda word: word.rlike(PATH_WORD))
+
+
 def _allowed(value: Column, patterns: tuple[str, ...]) -> Column:
-    hit = F.lit(False)
+    hit = _plain_path(value)
     for pattern in patterns:
         hit = hit | F.rlike(value, F.lit(pattern))
     return hit
