@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import time
 
@@ -89,6 +90,28 @@ def test_ngram_join_equals_all_pairs(spark, small_dir):
     assert ngram_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_ngram_join_finds_large_sets_at_the_bound(spark):
+    rng = random.Random(6)
+    base = [[f"w{rng.randrange(10**6)}" for _ in range(1500)] for _ in range(4)]
+    texts = []
+    for words in base:
+        for _ in range(25):  # about half of these pairs are just similar enough
+            copy = words[:]
+            for at in rng.sample(range(len(copy)), rng.randint(5, 60)):
+                copy[at] = f"n{rng.randrange(10**6)}"
+            texts.append(" ".join(copy))
+    sets = [_shingles(t, 3) for t in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = [new if r == old else r for r in root]
+    assert len(set(root)) > 8
+    got = ngram_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    assert [r["component_id"] for r in sorted(got, key=lambda r: r["doc_id"])] == root
+
+
 def test_page_text_keeps_the_article_only(spark):
     frame = ('<body class="has-ad"><div class="cookie-notice">We use</div><header>H</header><div class="x{}">{}</div>'
              '<div class="y{}"><p>Latest prices and offers from our partners all over the world</p></div><footer>f</footer>')

@@ -1,23 +1,22 @@
 """Exact Jaccard self-join of documents on word n-grams.
 
-The join is a product of the document by n-gram incidence matrix with its transpose, done
-in blocks. N-grams are cut into so many column blocks that a similar pair agrees on a whole
-one, so only documents with an equal block are multiplied with each other. Their overlaps are added up block by block, and a pair is
-discarded as soon as what is left can't lift it to the bound that its sizes set.
+The join is a product of the document by n-gram incidence matrix with its transpose, done in
+blocks of columns, rarest n-grams first. Two similar documents have one of their rarest
+n-grams in common, so the first block is made of those: as many of each document as its size
+asks for. Overlaps are added up pair by pair, and a pair is discarded as soon as what is left
+can't lift it to the bound that its sizes set. Only what remains is multiplied in full.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.llm.components import components
@@ -27,11 +26,8 @@ from wordmill.llm.words import mixed, word_hashes
 #: Documents multiplied by a task at once are at most two shares of this many.
 SHARE = 512
 COLUMNS = 4096
-#: Blocks compared of a large set; each agrees for at least half of the similar pairs.
-COMPARED = 20
-#: Documents with an equal block are paired up to this number; beyond it each is tied to the first.
+#: Documents with an n-gram in common are paired up to this number; beyond it each is tied to the first.
 PAIRED = 16
-BINS = 64
 #: Slots that count how many documents hold an n-gram, and the parts they are added up in.
 SLOTS, PARTS = 1 << 22, 64
 
@@ -48,67 +44,26 @@ def ngram_set(text: str | None, n: int) -> np.ndarray:
     return np.unique(total)
 
 
-def size_class(size: int, percent: int) -> int:
-    """Similar sets are in the same class or in neighbouring ones."""
-    return int(math.log(size) / -math.log(percent / 100) * (1 - 1e-9))
+def prefix_size(n: int, percent: int) -> int:
+    """How many of its ``n`` n-grams a set can lack in a similar one, and one more."""
+    return n + percent * -n // 100 + 1
 
 
-def largest_size(kind: int, percent: int) -> int:
-    return int((percent / 100) ** -(kind + 1) * (1 + 1e-6)) + 1
+def rarest(grams: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest n-grams of a set, of which any similar set has one among its own rarest.
 
-
-@cache
-def column_blocks(kind: int, percent: int) -> tuple[int, int, int]:
-    """Column blocks for pairs up to a size class: how many, how many are compared, how many may be empty.
-
-    Two sets with ``percent`` of their union in common differ in at most (100 - percent) /
-    (100 + percent) of their summed sizes. With one block more than that they agree on a
-    block for certain. Large sets would need many such blocks. As hashing spreads the
-    differences at random, narrow blocks that half of such pairs agree on do as well:
-    COMPARED of them all differ less than once in 10**6 pairs.
-    """
-    largest = largest_size(kind, percent)
-    differing = 2 * largest * (100 - percent) // (100 + percent)
-    certain = differing < 1.5 * COMPARED
-    blocks = differing + 1 if certain else math.ceil(differing / math.log(2))
-    compared = blocks if certain else COMPARED
-    spare = 1 + int(2 * compared * math.exp(-largest * percent / 100 / blocks))
-    return (blocks + spare if certain else blocks), compared + spare, spare
-
-
-def block_keys(grams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the column blocks of a set, once for its size class and once for the next.
-
-    Two sets with ``percent`` of their union in common share at least one. N-grams in
-    ``common`` are left out, which can't make two sets differ in more blocks, so documents
-    don't meet just because a passage is widespread. A set with more empty blocks than
-    allowed for is also cut with all its n-grams, and then, if need be, with empty blocks.
+    All sets order n-grams alike: by how many documents their slot has, then by hash. The
+    numbers returned hold both.
     """
     if not len(grams):
         return grams
-    own, found = size_class(len(grams), percent), []
-    rare = grams[~common[grams & np.uint64(len(common) - 1)]]
-    for kind in (own, own + 1):
-        blocks, compared, spare = column_blocks(kind, percent)
-        edges = np.arange(1, compared + 1, dtype=np.uint64) * np.uint64((1 << 64) // blocks)
-        for cut, held in enumerate((rare, grams)):
-            ends = np.concatenate([[0], np.searchsorted(held, edges)])
-            if compared == blocks:
-                ends[-1] = len(held)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(held[:ends[-1]]), dtype=np.uint64)])
-            filled = np.flatnonzero(ends[1:] > ends[:-1])
-            few_empty = compared - len(filled) <= spare
-            if cut and not few_empty:
-                filled = np.arange(compared)
-            names = np.uint64(2 * kind + cut << 32) + filled.astype(np.uint64)
-            found.append(mixed(mixed(names) + sums[ends[filled + 1]] - sums[ends[filled]]))
-            if few_empty:
-                break
-    return np.concatenate(found)
-
-
-def common_ngrams(docs: DataFrame, n: int) -> np.ndarray:
-    """For each slot of hashed n-grams, whether clearly more documents than usual fall on it.
+    size = prefix_size(len(grams), percent)
+    order = counts[grams & np.uint64(len(counts) - 1)].astype(np.uint64) << np.uint64(47) | grams >> np.uint64(17)
+    return np.partition(order, size - 1)[:size]
+
+
+def ngram_counts(docs: DataFrame, n: int) -> np.ndarray:
+    """How many n-grams of all documents fall on each slot of hashes, up to 65,535.
 
     All documents count. The table has SLOTS entries however many n-grams there are.
     """
@@ -128,51 +83,51 @@ def common_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     schema = "part int, counts binary"
     rows = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).orderBy("part").collect()
     counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r["counts"], np.int64) for r in rows)])
-    if not len(counts):
-        return np.zeros(1, bool)
-    return counts > counts.mean() + 6 * math.sqrt(counts.mean()) + 4
+    return np.minimum(counts, 65535).astype(np.uint16) if len(counts) else np.zeros(1, np.uint16)
 
 
-def sketch(grams: np.ndarray) -> np.ndarray:
-    """The smallest n-gram in each of BINS equal ranges of hashes, 0 for an empty range."""
-    edges = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
-    at = np.searchsorted(grams, edges)
-    filled = np.append(at[1:], len(grams)) > at
-    out = np.zeros(BINS, np.int32)
-    out[filled] = (grams[at[filled]] & np.uint64(0x7FFFFFFF)).astype(np.int32) | 1
-    return out
-
-
-def _may_be_similar(percent: int) -> Column:
-    """Whether sizes and sketches of a pair (a and b) leave room for a link.
-
-    Similar sets agree on about ``percent`` of the filled ranges. Pairs below half are
-    passed over, but only when enough ranges are filled for this to err less than once in
-    10**6 similar pairs.
-    """
-    small, large = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
-    pairs = F.zip_with("a.sketch", "b.sketch", lambda x, y: F.when((x == 0) & (y == 0), 0).when(x == y, 2).otherwise(1))
-    used = F.size(F.array_remove(pairs, 0))
-    equal = used - F.size(F.filter(pairs, lambda x: x == 1))
-    return (100 * small >= percent * large) & ((used < BINS * 3 / 4) | (2 * equal >= used))
-
-
-def _summaries(n: int, percent: int, common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _summaries(n: int, percent: int, counts: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [ngram_set(text.as_py(), n) for text in batch.column("text")]
-            digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-            keys = [block_keys(s, common.value, percent).view(np.int64) for s in sets]
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()),
-                                             pa.array(np.concatenate(keys)))
-            sketches = pa.array([sketch(s) for s in sets], pa.list_(pa.int32()))
+            sizes, digests, keys = [], [], []
+            for text in batch.column("text"):
+                grams = ngram_set(text.as_py(), n)
+                sizes.append(len(grams))
+                digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None)
+                keys.append(rarest(grams, counts.value, percent).view(np.int64))
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(np.concatenate(keys)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
-                 lists, sketches], ["doc_id", "n_shingles", "digest", "blocks", "sketch"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists],
+                ["doc_id", "n_shingles", "digest", "rarest"])
 
     return summarize
 
 
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ids that may be similar, by the product over the rarest n-grams.
+
+    ``sets`` has id, n and rarest. Every similar pair is among them, or its two are tied to the
+    same id by an n-gram that more than PAIRED sets have.
+    """
+    same = Window.partitionBy("gram")
+    grams = sets.select("id", F.explode("rarest").alias("gram"))
+    met = stored(grams.withColumns({"times": F.count("*").over(same), "least_id": F.min("id").over(same)}).where("times > 1"), "shared-ngrams")
+    few, many = met.where(F.col("times") <= PAIRED), met.where(F.col("times") > PAIRED)
+    overlaps = few.alias("x").join(few.alias("y"), "gram").where("x.id > y.id").groupBy(
+        F.col("x.id").alias("high_id"), F.col("y.id").alias("low_id")).agg(F.count("*").alias("overlap"))
+
+    uncounted = many.groupBy("id").agg(F.count("*").alias("uncounted"))  # of the n-grams that many sets have
+    sizes = stored(sets.select("id", "n").join(met.select("id").distinct(), "id", "left_semi").join(uncounted, "id", "left").select(
+        "id", "n", F.coalesce("uncounted", F.lit(0)).alias("uncounted")), "set-sizes")
+    for side in ("high", "low"):
+        overlaps = overlaps.join(sizes.select(F.col("id").alias(f"{side}_id"), F.struct("n", "uncounted").alias(side)), f"{side}_id")
+    small, large = F.least("high.n", "low.n"), F.greatest("high.n", "low.n")
+    left = F.ceil(percent * large / 100) - 1  # n-grams outside the rarest of the larger set
+    possible = F.col("overlap") + F.least("high.uncounted", "low.uncounted") + left
+    kept = (100 * small >= percent * large) & ((100 + percent) * possible >= percent * (small + large))
+    return overlaps.where(kept).select("high_id", "low_id").union(many.where("id > least_id").select("id", "least_id").distinct())
+
+
 def overlaps(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which pairs of sets have ``percent`` of their union in common, each with itself too."""
     grams, where, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -225,24 +180,13 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     forest, so neither memory nor output grows with the number of pairs.
     """
     docs = docs.select("doc_id", "text")
-    schema = "doc_id long, n_shingles long, digest binary, blocks array<long>, sketch array<int>"
-    common = docs.sparkSession.sparkContext.broadcast(common_ngrams(docs, n))
-    rows = stored(docs.mapInArrow(_summaries(n, percent, common), schema), "ngram-sets")
-    first = F.min_by(F.struct(F.col("n_shingles").alias("n"), "blocks", "sketch"), "doc_id").alias("first")
+    counts = docs.sparkSession.sparkContext.broadcast(ngram_counts(docs, n))
+    schema = "doc_id long, n_shingles long, digest binary, rarest array<long>"
+    rows = stored(docs.mapInArrow(_summaries(n, percent, counts), schema), "ngram-sets")
+    first = F.min_by(F.struct(F.col("n_shingles").alias("n"), "rarest"), "doc_id").alias("first")
     sets = rows.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     sets = stored(sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"), first), "distinct-sets")
-
-    blocks = sets.select(F.col("first_id").alias("id"), F.explode("first.blocks").alias("block"))
-    shared = blocks.groupBy("block").agg(F.count("*").alias("times"), F.min("id").alias("least_id")).where("times > 1")
-    met = stored(blocks.join(shared, "block"), "ngram-blocks")
-    few = met.where(F.col("times") <= PAIRED)
-    pairs = few.alias("x").join(few.alias("y"), "block").where("x.id > y.id").select(
-        F.col("x.id").alias("high_id"), F.col("y.id").alias("low_id")).distinct()
-    a, b = (sets.select(F.col("first_id").alias(name), F.struct("first.n", "first.sketch").alias(side))
-            for name, side in (("high_id", "a"), ("low_id", "b")))
-    pairs = pairs.join(a, "high_id").join(b, "low_id").where(_may_be_similar(percent)).select("high_id", "low_id")
-    near = pairs.union(met.where((F.col("times") > PAIRED) & (F.col("id") > F.col("least_id"))).select("id", "least_id"))
-    groups = stored(components(near), "ngram-groups")
+    groups = stored(components(_candidates(sets.select(F.col("first_id").alias("id"), "first.*"), percent)), "ngram-groups")
 
     shares = groups.groupBy("component").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
     others = F.explode(F.expr("sequence(0, shares - 1)")).alias("other")
