@@ -110,22 +110,20 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     same id by an n-gram that more than PAIRED sets have.
     """
     same = Window.partitionBy("gram")
-    grams = sets.select("id", F.explode("rarest").alias("gram"))
+    grams = sets.select("id", "n", F.explode("rarest").alias("gram"))
     met = stored(grams.withColumns({"times": F.count("*").over(same), "least_id": F.min("id").over(same)}).where("times > 1"), "shared-ngrams")
-    few, many = met.where(F.col("times") <= PAIRED), met.where(F.col("times") > PAIRED)
-    overlaps = few.alias("x").join(few.alias("y"), "gram").where("x.id > y.id").groupBy(
-        F.col("x.id").alias("high_id"), F.col("y.id").alias("low_id")).agg(F.count("*").alias("overlap"))
-
-    uncounted = many.groupBy("id").agg(F.count("*").alias("uncounted"))  # of the n-grams that many sets have
-    sizes = stored(sets.select("id", "n").join(met.select("id").distinct(), "id", "left_semi").join(uncounted, "id", "left").select(
-        "id", "n", F.coalesce("uncounted", F.lit(0)).alias("uncounted")), "set-sizes")
-    for side in ("high", "low"):
-        overlaps = overlaps.join(sizes.select(F.col("id").alias(f"{side}_id"), F.struct("n", "uncounted").alias(side)), f"{side}_id")
-    small, large = F.least("high.n", "low.n"), F.greatest("high.n", "low.n")
+    many = met.where(F.col("times") > PAIRED)
+    uncounted = many.groupBy("id").agg(F.count("*").alias("uncounted"))  # n-grams that too many sets have to count pairs by
+    few = met.where(F.col("times") <= PAIRED).join(uncounted, "id", "left").select(
+        "gram", "id", "n", F.coalesce("uncounted", F.lit(0)).alias("uncounted"))
+
+    small, large = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
     left = F.ceil(percent * large / 100) - 1  # n-grams outside the rarest of the larger set
-    possible = F.col("overlap") + F.least("high.uncounted", "low.uncounted") + left
-    kept = (100 * small >= percent * large) & ((100 + percent) * possible >= percent * (small + large))
-    return overlaps.where(kept).select("high_id", "low_id").union(many.where("id > least_id").select("id", "least_id").distinct())
+    needed = F.ceil(percent * (small + large) / (100 + percent)) - left - F.least("x.uncounted", "y.uncounted")
+    pairs = few.alias("x").join(few.alias("y"), "gram").where((F.col("x.id") > F.col("y.id")) & (100 * small >= percent * large))
+    pairs = pairs.groupBy(F.col("x.id").alias("high_id"), F.col("y.id").alias("low_id")).agg(
+        F.count("*").alias("overlap"), F.max(needed).alias("needed")).where("overlap >= needed")
+    return pairs.select("high_id", "low_id").union(many.where("id > least_id").select("id", "least_id").distinct())
 
 
 def overlaps(sets: list[np.ndarray], percent: int) -> np.ndarray:
