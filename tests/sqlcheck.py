@@ -9,7 +9,8 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ["source_dirs", "text_files", "line_feed", "word_totals", "count_deltas", "key_updates", "vocab_seeds"]
+TABLES = ["source_dirs", "text_files", "line_feed", "word_totals", "count_deltas", "key_updates", "vocab_seeds",
+          "documents", "benchmark"]
 
 
 def duck_rows(data_dir: str, sql: str):

@@ -100,6 +100,20 @@ def test_delta_loads_rerun_adds_nothing(spark, scratch):
     assert table.latest() == 1
 
 
+def test_change_sets_apply_once_and_invalid_rows_are_set_aside(spark, scratch):
+    table, out = VersionedTable(spark, os.path.join(scratch, "c")), os.path.join(scratch, "skipped")
+    table.commit(spark.createDataFrame([("a", 1), ("b", 1)], "word STRING, cnt BIGINT"), 0)
+    table.commit(spark.createDataFrame([("a", 1)], "word STRING, cnt BIGINT"), 1, kind="add")
+    # Made-up changes, two of them without a known operation or a value.
+    rows = [(1, 1, "add", "a", 5), (1, 2, "drop", "a", 5), (2, 1, " PUT ", "c", 7), (2, 2, "add", "c", None), (2, 3, "add", "a", 1)]
+    updates = spark.createDataFrame(rows, "change_set BIGINT, seq BIGINT, op STRING, word STRING, cnt BIGINT")
+    assert keyed.apply_changes_versioned(table, updates.where("change_set = 1"), out) == 1
+    assert keyed.apply_changes_versioned(table, updates, out) == 1
+    assert keyed.apply_changes_versioned(table, updates, out) == 0
+    assert {r.word: r.cnt for r in table.read().collect()} == {"a": 8, "b": 1, "c": 7}
+    assert sorted((r.change_set, r.reason) for r in spark.read.parquet(out).collect()) == [(1, "unknown_op"), (2, "null_cnt")]
+
+
 def test_command_line_folder_jobs(spark, scratch):
     tree = os.path.join(scratch, "landing", "src", "2026", "01", "01")
     os.makedirs(tree)

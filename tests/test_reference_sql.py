@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.sqlcheck import same_rows
-from wordmill.plans import feed, keyed
+from wordmill.plans import feed, keyed, search
 
 CASES = {
     "word_count": (feed.word_count, feed.WORD_COUNT_SQL),
@@ -33,6 +33,10 @@ CASES = {
     "resent_feed_files": (feed.resent_feed_files, feed.RESENT_FEED_FILES_SQL),
     "next_word_frequencies": (feed.next_word_frequencies, feed.NEXT_WORD_FREQUENCIES_SQL),
     "trending_words": (feed.trending_words, feed.TRENDING_WORDS_SQL),
+    "line_rarity": (search.line_rarity, search.LINE_RARITY_SQL),
+    "word_completions": (search.word_completions, search.WORD_COMPLETIONS_SQL),
+    "spelling_suggestions": (search.spelling_suggestions, search.SPELLING_SUGGESTIONS_SQL),
+    "ranked_search": (search.ranked_search, search.RANKED_SEARCH_SQL),
     "entry_history": (keyed.entry_history, keyed.ENTRY_HISTORY_SQL),
     "upsert_overwrite": (keyed.upsert_overwrite, keyed.UPSERT_OVERWRITE_SQL),
     "insert_if_absent": (keyed.insert_if_absent, keyed.INSERT_IF_ABSENT_SQL),

@@ -167,6 +167,18 @@ def test_lines_that_landed_together_are_judged_alike_in_any_batch(spark, scratch
         assert sorted((r.window_start.hour, r.word, r.cnt) for r in closed.read().collect()) == [(4, "z", 1), (5, "x", 1)]
 
 
+def test_an_hour_is_emitted_once_whole(spark, scratch):
+    start = datetime(2026, 1, 1)
+    # Made-up lines: the two in the middle landed at the same instant but are read one after the other.
+    for i, (written, landed) in enumerate([(1, 2), (9, 10), (1, 10), (9, 11)]):
+        land(spark, f"{scratch}/in", i, [(f"f{i}", 1, "p", "a", start + timedelta(hours=written), start + timedelta(hours=landed))])
+    table, closed = (VersionedTable(spark, f"{scratch}/{name}", key=["window_start", "word"], schema=jobs.HOURLY_SCHEMA)
+                     for name in ("hourly", "closed"))
+    run(jobs.start_hourly_counts(jobs.table_stream(spark, f"{scratch}/in", "line_feed", 1), table, closed, f"{scratch}/state"))
+    emitted = [r.cnt for v in closed.versions() for r in closed._read_data(closed.commit_info(v)["data"]).collect()]
+    assert emitted == [2]
+
+
 def test_progress_report_holds_every_batch(spark, scratch):
     for i in range(3):
         land(spark, f"{scratch}/in", i, feed_rows(i, ["a b"] * (i + 1)))

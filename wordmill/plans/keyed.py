@@ -60,11 +60,6 @@ def merge_add(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.merge_add(_totals(spark, data_dir), deltas)
 
 
-def apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the key-update log onto the stored totals, honoring each row's operation."""
-    return merges.apply_change_log(_totals(spark, data_dir), _updates(spark, data_dir))
-
-
 def entry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value each stored entry has had over the log, with the change sets it held between."""
     return merges.entry_history(_totals(spark, data_dir), _updates(spark, data_dir))
@@ -171,7 +166,7 @@ def export_totals_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.regexp_extract("value", r"\t(.*)$", 1).cast("bigint").alias("cnt"))
 
 
-# -- versioned jobs on deltas --------------------------------------------------------------
+# -- versioned jobs on deltas and changes --------------------------------------------------------------
 
 LOAD_FOLD_EVERY = 16  # additive load layers a stored table stacks before a load writes a snapshot
 
@@ -220,6 +215,46 @@ def apply_count_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def apply_changes_versioned(table: VersionedTable, updates: DataFrame, quarantine_path: str | None = None) -> int:
+    """Apply the change sets of ``updates`` not yet in ``table``, in order, as one new version.
+
+    Invalid rows are skipped and go to ``quarantine_path`` with their reason, in one partition
+    per change set that a rerun replaces. The version holds the words that changed and records
+    its change sets as applied, so a rerun applies none of them again. A set that arrives after
+    later ones were applied is applied on top of them. When another writer commits first, the
+    job starts over from that version. Returns the number of change sets applied.
+    """
+    if quarantine_path:
+        merges.change_log_quarantine(updates).repartition("change_set").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("change_set").parquet(quarantine_path)
+    while True:
+        version = table.latest()
+        sets = updates.select(F.col("change_set").alias("id")).distinct()
+        pending = sets.join(table.applied_ids(version), "id", "left_anti").cache()
+        try:
+            n = pending.count()
+            if n:
+                fresh = updates.join(pending, updates["change_set"] == pending["id"], "left_semi")
+                current = table.read(version).join(fresh.select("word").distinct(), "word", "left_semi")
+                table.commit(merges.apply_change_log(current, fresh), 0 if version is None else version + 1,
+                             kind="upsert", ids=pending, fold_every=LOAD_FOLD_EVERY, meta={"job": "apply_change_log"})
+            return n
+        except CommitConflict:
+            continue
+        finally:
+            pending.unpersist()
+
+
+def apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the key-update log onto the stored totals, each change set once, and set invalid rows aside."""
+    root = new_run_dir(spark, "change-log")
+    table = VersionedTable(spark, f"{root}/table")
+    table.commit(_totals(spark, data_dir), 0)
+    applied = apply_changes_versioned(table, _updates(spark, data_dir), quarantine_path=f"{root}/quarantine")
+    log.info("applied %d change sets; rows that could not be applied are in %s/quarantine", applied, root)
+    return table.read()
+
+
 def concurrent_delta_loads(spark: SparkSession, data_dir: str, n_jobs: int = 3) -> DataFrame:
     """Several jobs add disjoint sets of batches to one table at the same time.
 

@@ -237,11 +237,12 @@ class VersionedTable:
         observed while writing) joins ``meta`` in the commit record. With ``fold_every``,
         a layer that would make that many layers since the last snapshot is written as a
         snapshot of the folded table instead, so reads never stack more than
-        ``fold_every`` layers.
+        ``fold_every`` layers. A layer on top of layers of another kind becomes one as well.
         """
         latest = self.latest()
-        if (fold_every and kind != "snapshot" and latest is not None
-                and self.layers_since_snapshot() + 1 >= fold_every):
+        below = self.commit_info(latest)["kind"] if latest is not None else "snapshot"
+        if latest is not None and kind != "snapshot" and (
+                below not in ("snapshot", kind) or fold_every and self.layers_since_snapshot() + 1 >= fold_every):
             base = self.read(latest)
             if kind == "upsert":
                 df = self._fold([base.withColumn("_v", F.lit(0)), df.withColumn("_v", F.lit(1))], kind)

@@ -14,7 +14,7 @@ import time
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -263,9 +263,9 @@ def start_hourly_counts(feed: DataFrame, table: VersionedTable, closed: Versione
     a running maximum over the batch's landing times. Each commit carries the last landing
     time with the maximum before it and the maximum overall, so lines that landed together
     are judged alike in whatever batches they come. Counts are committed as additive
-    layers; an hour is emitted to ``closed`` once the clock has moved so far that no line
-    of a later landing can enter it. Lines that landed together with the newest one still
-    can, and add to what was emitted.
+    layers; an hour is emitted to ``closed`` once the maximum before the last landing is so
+    far past it that neither a later line nor one that landed together with the newest can
+    enter it. Only a line that is read after lines of later landings can add to an emitted hour.
     """
     ensure_started(table, None)
     ensure_started(closed, None)
@@ -295,16 +295,17 @@ def start_hourly_counts(feed: DataFrame, table: VersionedTable, closed: Versione
             landed = newest["landed"]
             earlier = _largest(prev_earlier if landed == prev_landed else prev_max, newest["before"])
         version = batch_version(batch_id)
-        if new_max is not None:
-            horizon = new_max - allowance_micros
-            low = (prev_max - allowance_micros) if prev_max is not None else None
-            end = F.unix_micros("window_start") + F.lit(MICROS_PER_HOUR)
-            closing = end <= F.lit(horizon)
-            if low is not None:
-                closing = closing & (end > F.lit(low))
-            done = table.read(previous).unionByName(counts).where(closing)
-            if low is not None:
-                done = done.unionByName(counts.where(end <= F.lit(low)))
+        if earlier is not None:
+            # hours starting at or before a time, compared with a literal so that the scan can skip files
+            def over_by(written: int) -> Column:
+                return F.col("window_start") <= F.timestamp_micros(F.lit(written - allowance_micros - MICROS_PER_HOUR))
+
+            closing = over_by(earlier)
+            if prev_earlier is None:
+                done = table.read(previous).unionByName(counts).where(closing)
+            else:
+                done = (table.read(previous).where(closing & ~over_by(prev_earlier))
+                        .unionByName(counts.where(closing)))
             done = done.groupBy("window_start", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
             try:
                 closed.commit(done, version, kind="add", fold_every=FOLD_EVERY)
