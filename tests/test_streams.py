@@ -84,13 +84,15 @@ def test_hourly_counts_drop_late_lines(spark, scratch):
             ("f2", 1, "p", "y", base + timedelta(hours=2, minutes=30), base + timedelta(hours=6)),  # 2.5 h behind: late
             ("f3", 1, "p", "z", base + timedelta(hours=3, minutes=30), base + timedelta(hours=7)),  # 1.5 h behind: kept
             ("f4", 1, "p", "w", None, base + timedelta(hours=8)),
-            ("f5", 1, "p", "v", base + timedelta(hours=7), base + timedelta(hours=9))]  # closes hours 3 and 4
+            ("f5", 1, "p", "v", base + timedelta(hours=7), base + timedelta(hours=9)),  # others landing with it may be of hour 3
+            ("f6", 1, "p", "u", base + timedelta(hours=7), base + timedelta(hours=10))]  # closes hours 3 and 4
     for i, r in enumerate(rows):
+        assert closed.read().isEmpty()
         land(spark, landing, i, [r])
         run(jobs.start_hourly_counts(jobs.table_stream(spark, landing, "line_feed"), table, closed,
                                      os.path.join(scratch, "ck")))
     got = sorted((r.window_start.hour, r.word, r.cnt) for r in table.read().collect())
-    assert got == [(3, "z", 1), (5, "x", 1), (7, "v", 1)]
+    assert got == [(3, "z", 1), (5, "x", 1), (7, "u", 1), (7, "v", 1)]
     emitted = sorted((r.window_start.hour, r.word) for r in closed.read().collect())
     assert emitted == [(3, "z")]
 
