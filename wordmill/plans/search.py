@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.operators import counting, ranking
+from wordmill.operators import counting, ranking, topics
 from wordmill.sources.files import readable_files
 from wordmill.sources.tables import read_table, spread
 
@@ -43,6 +43,11 @@ def ranked_search(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return ranking.ranked_search(documents, read_table(spark, data_dir, "benchmark"), n)
 
 
+def document_topics(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` topics that run through the documents, and each document's share in them."""
+    return topics.document_topics(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")), n)
+
+
 # -- reference SQL (DuckDB dialect) over the same tables, used by the tests ------------------
 
 def _words(text: str) -> str:
