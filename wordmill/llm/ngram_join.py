@@ -72,11 +72,14 @@ def ngram_counts(docs: DataFrame, n: int) -> np.ndarray:
         for batch in batches:
             for text in batch.column("text"):
                 np.add.at(slots, ngram_set(text.as_py(), n) & np.uint64(SLOTS - 1), 1)
-        parts = [part.astype(np.uint32).tobytes() for part in np.split(slots, PARTS)]
+        # most slots of a task hold next to nothing, so packed they take a tenth of the room
+        parts = [pa.compress(part.astype(np.uint32).tobytes(), "zstd", asbytes=True) for part in np.split(slots, PARTS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(c.as_py(), np.uint32).astype(np.int64) for b in batches for c in b.column("counts"))
+        size = SLOTS // PARTS * 4
+        total = sum(np.frombuffer(pa.decompress(c.as_py(), size, "zstd", asbytes=True), np.uint32).astype(np.int64)
+                    for b in batches for c in b.column("counts"))
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())],
                                          ["part", "counts"])
 
@@ -103,29 +106,34 @@ def _summaries(n: int, percent: int, counts: Broadcast) -> Callable[[Iterator[pa
     return summarize
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+def _candidates(grams: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Pairs of ids that may be similar, by the product over the rarest n-grams.
 
-    ``sets`` has id, n and rarest. Every similar pair is among them, or its two are tied to the
-    same id by an n-gram that more than PAIRED sets have.
+    ``grams`` has id and gram, ``sizes`` id and n. Every similar pair is among them, or its two
+    are tied to the same id by an n-gram that more than PAIRED sets have. Each id is paired with
+    those before it under the same n-gram, so n-grams are shuffled once and never joined.
     """
-    same = Window.partitionBy("gram")
-    grams = sets.select("id", F.explode("rarest").alias("gram"))
-    met = stored(grams.withColumns({"times": F.count("*").over(same), "least_id": F.min("id").over(same)}).where("times > 1"), "shared-ngrams")
-    few, many = met.where(F.col("times") <= PAIRED), met.where(F.col("times") > PAIRED)
-    overlaps = few.alias("x").join(few.alias("y"), "gram").where("x.id > y.id").groupBy(
-        F.col("x.id").alias("high_id"), F.col("y.id").alias("low_id")).agg(F.count("*").alias("overlap"))
-
-    uncounted = many.groupBy("id").agg(F.count("*").alias("uncounted"))  # of the n-grams that many sets have
-    sizes = stored(sets.select("id", "n").join(met.select("id").distinct(), "id", "left_semi").join(uncounted, "id", "left").select(
-        "id", "n", F.coalesce("uncounted", F.lit(0)).alias("uncounted")), "set-sizes")
+    ordered = Window.partitionBy("gram").orderBy("id")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    met = grams.select(
+        "id", F.count("*").over(whole).alias("times"), F.min("id").over(whole).alias("least_id"),
+        F.collect_list("id").over(ordered.rowsBetween(1 - PAIRED, -1)).alias("before")).where("times > 1")
+    few = F.col("times") <= PAIRED
+    met = stored(met.select("id", F.when(few, F.col("before")).alias("before"), F.when(~few, F.col("least_id")).alias("least_id")),
+                 "shared-ngrams")
+    # dealt by one id, pairs are added up where they are joined with its size
+    pairs = met.select(F.col("id").alias("high_id"), F.explode("before").alias("low_id")).where("high_id > low_id")
+    overlaps = pairs.repartition("high_id").groupBy("high_id", "low_id").agg(F.count("*").alias("overlap"))
+
+    uncounted = met.groupBy("id").agg(F.count("least_id").alias("uncounted"))  # of the n-grams that many sets have
+    sizes = stored(sizes.join(uncounted, "id"), "set-sizes")
     for side in ("high", "low"):
         overlaps = overlaps.join(sizes.select(F.col("id").alias(f"{side}_id"), F.struct("n", "uncounted").alias(side)), f"{side}_id")
     small, large = F.least("high.n", "low.n"), F.greatest("high.n", "low.n")
     left = F.ceil(percent * large / 100) - 1  # n-grams outside the rarest of the larger set
     possible = F.col("overlap") + F.least("high.uncounted", "low.uncounted") + left
     kept = (100 * small >= percent * large) & ((100 + percent) * possible >= percent * (small + large))
-    return overlaps.where(kept).select("high_id", "low_id").union(many.where("id > least_id").select("id", "least_id").distinct())
+    return overlaps.where(kept).select("high_id", "low_id").union(met.where("id > least_id").select("id", "least_id").distinct())
 
 
 def overlaps(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -183,10 +191,11 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     counts = docs.sparkSession.sparkContext.broadcast(ngram_counts(docs, n))
     schema = "doc_id long, n_shingles long, digest binary, rarest array<long>"
     rows = stored(docs.mapInArrow(_summaries(n, percent, counts), schema), "ngram-sets")
-    first = F.min_by(F.struct(F.col("n_shingles").alias("n"), "rarest"), "doc_id").alias("first")
-    sets = rows.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-    sets = stored(sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"), first), "distinct-sets")
-    groups = stored(components(_candidates(sets.select(F.col("first_id").alias("id"), "first.*"), percent)), "ngram-groups")
+    some = rows.where("digest IS NOT NULL AND doc_id IS NOT NULL")
+    sets = stored(some.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n")), "distinct-sets")
+    firsts = sets.select("digest", F.col("first_id").alias("doc_id"))
+    grams = some.join(firsts, ["digest", "doc_id"], "left_semi").select(F.col("doc_id").alias("id"), F.explode("rarest").alias("gram"))
+    groups = stored(components(_candidates(grams, sets.select(F.col("first_id").alias("id"), "n"), percent)), "ngram-groups")
 
     shares = groups.groupBy("component").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
     others = F.explode(F.expr("sequence(0, shares - 1)")).alias("other")
