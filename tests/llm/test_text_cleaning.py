@@ -6,6 +6,7 @@ import random
 import re
 import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from wordmill.llm import exact_dedup, ngram_join, pages, secret_spans
@@ -112,6 +113,22 @@ def test_ngram_join_finds_large_sets_at_the_bound(spark):
     assert [r["component_id"] for r in sorted(got, key=lambda r: r["doc_id"])] == root
 
 
+def test_ngram_join_ties_only_sets_that_may_be_similar():
+    rng = np.random.default_rng(4)
+    for percent in (80, 90):
+        sets = []
+        for size in (12, 70, 300, 520, 3000):
+            for _ in range(8):
+                base = rng.integers(1, 1 << 63, size, dtype=np.uint64)
+                base[0] = 7  # all sets have this one in common
+                sets += [base, np.append(base, rng.integers(1, 1 << 63, size * (100 - percent) // percent, dtype=np.uint64))]
+        rows = [(i, len(grams), ngram_join.sketch(grams, percent)) for i, grams in enumerate(sets)]
+        links = {tuple(sorted(pair)) for pair in ngram_join.possible_links(rows, percent)}
+        similar = {(i, i + 1) for i in range(0, len(sets), 2)}
+        assert similar <= links
+        assert all(sets[a].size < 100 for a, _ in links - similar)  # sketches of small sets are less sure
+
+
 def test_page_text_keeps_the_article_only(spark):
     frame = ('<body class="has-ad"><div class="cookie-notice">We use</div><header>H</header><div class="x{}">{}</div>'
              '<div class="y{}"><p>Latest prices and offers from our partners all over the world</p></div><footer>f</footer>')

@@ -1,16 +1,18 @@
 """Exact Jaccard self-join of documents on word n-grams.
 
-The join is a product of the document by n-gram incidence matrix with its transpose, done in
-blocks of columns, rarest n-grams first. Two similar documents have one of their rarest
-n-grams in common, so the first block is made of those: as many of each document as its size
-asks for. Overlaps are added up pair by pair, and a pair is discarded as soon as what is left
-can't lift it to the bound that its sizes set. Only what remains is multiplied in full.
+Two similar documents have one of their rarest n-grams in common, so documents meet under
+those: as many of each document as its size asks for. Where they meet, short sketches of their
+sets rule out pairs that differ in too many n-grams. The rest falls into small groups, and in
+each the document by n-gram incidence matrix is multiplied with its transpose, in blocks of
+columns, until what is left can't lift any pair to the bound that its sizes set.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
+from itertools import groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -26,8 +28,6 @@ from wordmill.llm.words import mixed, word_hashes
 #: Documents multiplied by a task at once are at most two shares of this many.
 SHARE = 512
 COLUMNS = 4096
-#: Documents with an n-gram in common are paired up to this number; beyond it each is tied to the first.
-PAIRED = 16
 #: Slots that count how many documents hold an n-gram, and the parts they are added up in.
 SLOTS, PARTS = 1 << 22, 64
 
@@ -72,60 +72,95 @@ def ngram_counts(docs: DataFrame, n: int) -> np.ndarray:
         for batch in batches:
             for text in batch.column("text"):
                 np.add.at(slots, ngram_set(text.as_py(), n) & np.uint64(SLOTS - 1), 1)
-        parts = [part.astype(np.uint32).tobytes() for part in np.split(slots, PARTS)]
+        parts = [zlib.compress(part.astype(np.uint32).tobytes(), 1) for part in np.split(slots, PARTS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(c.as_py(), np.uint32).astype(np.int64) for b in batches for c in b.column("counts"))
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())],
-                                         ["part", "counts"])
+        total = sum(np.frombuffer(zlib.decompress(c.as_py()), np.uint32).astype(np.int64) for b in batches for c in b.column("counts"))
+        top = np.minimum(total, 65535).astype(np.uint16).tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([top], pa.binary())], ["part", "counts"])
 
     schema = "part int, counts binary"
     rows = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).orderBy("part").collect()
-    counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r["counts"], np.int64) for r in rows)])
-    return np.minimum(counts, 65535).astype(np.uint16) if len(counts) else np.zeros(1, np.uint16)
+    return np.frombuffer(b"".join(r["counts"] for r in rows), np.uint16) if rows else np.zeros(1, np.uint16)
+
+
+def sketch(grams: np.ndarray, percent: int) -> bytes:
+    """For each slot of hashes whether an odd number of the set's n-grams fall on it, as bits.
+
+    An n-gram that one of two sets lacks changes one bit, so sketches never differ in more bits
+    than their sets in n-grams. There are at least four times as many slots as similar sets may
+    differ in n-grams, so sketches of unrelated sets differ in more.
+    """
+    slots = max(64, 1 << (4 * len(grams) * (100 - percent) // percent).bit_length())
+    odd = np.bincount((grams >> np.uint64(20) & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_be_similar(a: tuple[int, int, bytes], b: tuple[int, int, bytes], percent: int) -> bool:
+    """Whether sizes and sketches of two sets (id, size, sketch) leave room for similarity."""
+    (_, n, x), (_, m, y) = (a, b) if len(a[2]) <= len(b[2]) else (b, a)
+    if 100 * min(n, m) < percent * max(n, m):
+        return False
+    bits, size = int.from_bytes(y, "little"), 8 * len(y)
+    while size > 8 * len(x):  # the shorter sketch has half the slots
+        size //= 2
+        bits = bits >> size ^ bits & (1 << size) - 1
+    return (bits ^ int.from_bytes(x, "little")).bit_count() <= n + m - 2 * -(-percent * (n + m) // (100 + percent))
+
+
+def possible_links(sets: list[tuple[int, int, bytes]], percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of ids that tie together all sets that may be similar, fewer than there are sets."""
+    while sets:
+        reached = [sets.pop()]
+        while reached and sets:
+            one, far = reached.pop(), []
+            for other in sets:
+                if may_be_similar(one, other, percent):
+                    yield one[0], other[0]
+                    reached.append(other)
+                else:
+                    far.append(other)
+            sets = far
 
 
 def _summaries(n: int, percent: int, counts: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            sizes, digests, keys, sketches = [], [], [], []
             for text in batch.column("text"):
                 grams = ngram_set(text.as_py(), n)
                 sizes.append(len(grams))
                 digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None)
                 keys.append(rarest(grams, counts.value, percent).view(np.int64))
+                sketches.append(sketch(grams, percent))
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(np.concatenate(keys)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists],
-                ["doc_id", "n_shingles", "digest", "rarest"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists,
+                 pa.array(sketches, pa.binary())], ["doc_id", "n_shingles", "digest", "rarest", "sketch"])
 
     return summarize
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of ids that may be similar, by the product over the rarest n-grams.
+    """Links between ids that tie together all pairs that may be similar.
 
-    ``sets`` has id, n and rarest. Every similar pair is among them, or its two are tied to the
-    same id by an n-gram that more than PAIRED sets have.
+    ``sets`` has id, n, rarest and sketch. Under an n-gram that many sets have, as in a large
+    group of near copies, links leave as a forest.
     """
-    same = Window.partitionBy("gram")
-    grams = sets.select("id", F.explode("rarest").alias("gram"))
-    met = stored(grams.withColumns({"times": F.count("*").over(same), "least_id": F.min("id").over(same)}).where("times > 1"), "shared-ngrams")
-    few, many = met.where(F.col("times") <= PAIRED), met.where(F.col("times") > PAIRED)
-    overlaps = few.alias("x").join(few.alias("y"), "gram").where("x.id > y.id").groupBy(
-        F.col("x.id").alias("high_id"), F.col("y.id").alias("low_id")).agg(F.count("*").alias("overlap"))
-
-    uncounted = many.groupBy("id").agg(F.count("*").alias("uncounted"))  # of the n-grams that many sets have
-    sizes = stored(sets.select("id", "n").join(met.select("id").distinct(), "id", "left_semi").join(uncounted, "id", "left").select(
-        "id", "n", F.coalesce("uncounted", F.lit(0)).alias("uncounted")), "set-sizes")
-    for side in ("high", "low"):
-        overlaps = overlaps.join(sizes.select(F.col("id").alias(f"{side}_id"), F.struct("n", "uncounted").alias(side)), f"{side}_id")
-    small, large = F.least("high.n", "low.n"), F.greatest("high.n", "low.n")
-    left = F.ceil(percent * large / 100) - 1  # n-grams outside the rarest of the larger set
-    possible = F.col("overlap") + F.least("high.uncounted", "low.uncounted") + left
-    kept = (100 * small >= percent * large) & ((100 + percent) * possible >= percent * (small + large))
-    return overlaps.where(kept).select("high_id", "low_id").union(many.where("id > least_id").select("id", "least_id").distinct())
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        links = (pair for _, met in groupby(rows, lambda row: row[0]) for pair in possible_links([row[1:] for row in met], percent))
+        while some := list(islice(links, 1 << 16)):
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()) for ids in zip(*some)], ["a", "b"])
+
+    # a smaller set is similar to none but equal ones
+    grams = sets.where((100 - percent) * F.col("n") >= percent).select("id", "n", F.explode("rarest").alias("gram"))
+    by_size = Window.partitionBy("gram").orderBy("n")
+    near = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
+    met = grams.withColumn("near", near).where("near").select("id", "gram")
+    return (met.join(sets.select("id", "n", "sketch"), "id").select("gram", "id", "n", "sketch")
+            .repartition("gram").sortWithinPartitions("gram").mapInArrow(link, "a long, b long"))
 
 
 def overlaps(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -181,9 +216,9 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     """
     docs = docs.select("doc_id", "text")
     counts = docs.sparkSession.sparkContext.broadcast(ngram_counts(docs, n))
-    schema = "doc_id long, n_shingles long, digest binary, rarest array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, rarest array<long>, sketch binary"
     rows = stored(docs.mapInArrow(_summaries(n, percent, counts), schema), "ngram-sets")
-    first = F.min_by(F.struct(F.col("n_shingles").alias("n"), "rarest"), "doc_id").alias("first")
+    first = F.min_by(F.struct(F.col("n_shingles").alias("n"), "rarest", "sketch"), "doc_id").alias("first")
     sets = rows.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     sets = stored(sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"), first), "distinct-sets")
     groups = stored(components(_candidates(sets.select(F.col("first_id").alias("id"), "first.*"), percent)), "ngram-groups")
