@@ -7,6 +7,7 @@ import os
 from datetime import datetime
 
 from wordmill.__main__ import main as cli
+from wordmill.operators import counting
 from wordmill.plans import feed, files, keyed
 from wordmill.sources.files import read_binary_folder, read_text_folder
 from wordmill.sources.store import VersionedTable
@@ -153,3 +154,11 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, small_dir):
     assert "IsNotNull(word)" in merged and "IsNotNull(cnt)" in merged
     late = _plan(feed.late_feed_files(spark, small_dir))
     assert "line:" not in late.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_document_frequency_keeps_no_count_per_line(spark):
+    rows = [("f", 1, "b a b"), ("f", 2, "a"), ("g", 1, "B ... b"), ("g", 2, "--")]
+    got = counting.document_frequency(spark.createDataFrame(rows, "feed_file string, line_no long, line string"))
+    assert sorted(map(tuple, got.collect())) == [("a", 1, 2, 2), ("b", 2, 2, 4)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Aggregate" in step and "line_no" in step]
