@@ -38,8 +38,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that is linked by four fifths of its five-word shingles."""
-    groups = similar_documents(docs, n=5, percent=80)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = similar_documents(docs, n=5, percent=80).where("component_id != doc_id").select("doc_id")
+    return docs.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

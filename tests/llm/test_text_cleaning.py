@@ -113,6 +113,22 @@ def test_ngram_join_finds_large_sets_at_the_bound(spark):
     assert [r["component_id"] for r in sorted(got, key=lambda r: r["doc_id"])] == root
 
 
+def test_sets_that_share_many_ngrams_meet_once(spark):
+    rows = [(gram, i) for gram in range(50) for i in (1, 2, 3)] + [(50, 1), (50, 2)]
+    got = ngram_join._meetings(spark.createDataFrame(rows, "gram long, id long")).collect()
+    met = {}
+    for r in got:
+        met.setdefault(r["meeting"], []).append(r["id"])
+    assert sorted(map(sorted, met.values())) == [[1, 2], [1, 2, 3]]
+
+
+def test_texts_stay_where_they_are_when_copies_are_dropped(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "ab"), (3, "c"), (4, None)], DOCS)
+    kept = exact_dedup.without_copies(docs)
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 4]
+
+
 def test_ngram_join_ties_only_sets_that_may_be_similar():
     rng = np.random.default_rng(4)
     for percent in (80, 90):

@@ -142,11 +142,21 @@ def _summaries(n: int, percent: int, counts: Broadcast) -> Callable[[Iterator[pa
     return summarize
 
 
+def _meetings(grams: DataFrame) -> DataFrame:
+    """``meeting, id`` for rows of gram and id: one meeting for all n-grams that the same ids have.
+
+    A meeting is named by a hash of its ids. Should two get one name, their ids meet as well.
+    """
+    ids = F.bit_xor(F.xxhash64("id")).over(Window.partitionBy("gram"))
+    return grams.select(ids.alias("meeting"), "id").distinct()
+
+
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Links between ids that tie together all pairs that may be similar.
 
-    ``sets`` has id, n, rarest and sketch. Under an n-gram that many sets have, as in a large
-    group of near copies, links leave as a forest.
+    ``sets`` has id, n, rarest and sketch. N-grams under which the same sets meet, as near copies
+    do under most of theirs, are one meeting, so a sketch moves once for all of them. Where many
+    sets meet, as in a large group of near copies, links leave as a forest.
     """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
@@ -158,9 +168,9 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     grams = sets.where((100 - percent) * F.col("n") >= percent).select("id", "n", F.explode("rarest").alias("gram"))
     by_size = Window.partitionBy("gram").orderBy("n")
     near = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
-    met = grams.withColumn("near", near).where("near").select("id", "gram")
-    return (met.join(sets.select("id", "n", "sketch"), "id").select("gram", "id", "n", "sketch")
-            .repartition("gram").sortWithinPartitions("gram").mapInArrow(link, "a long, b long"))
+    return (_meetings(grams.withColumn("near", near).where("near"))
+            .join(sets.select("id", "n", "sketch"), "id").select("meeting", "id", "n", "sketch")
+            .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(link, "a long, b long"))
 
 
 def overlaps(sets: list[np.ndarray], percent: int) -> np.ndarray:

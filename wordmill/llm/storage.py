@@ -14,7 +14,11 @@ from wordmill.session import new_run_dir
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as Parquet under the shared folder and read back."""
+    """``df`` written as Parquet under the shared folder and read back.
+
+    Spark knows the size of a written table before it plans a join, so a small one is sent to
+    the tasks that hold the other side, whose rows stay where they are.
+    """
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
