@@ -195,3 +195,13 @@ def test_progress_report_holds_every_batch(spark, scratch):
     rows = jobs.progress_report(spark, table).orderBy("batch_id").collect()
     assert [(r.batch_id, r.n_rows, r.n_tokens) for r in rows] == [(0, 1, 2), (1, 2, 4), (2, 3, 6)]
     assert all(r.seconds > 0 and r.tokens_per_second > 0 and r.started for r in rows)
+
+
+def test_lines_of_one_file_are_dealt_out_before_they_are_counted(spark, scratch, capsys):
+    land(spark, f"{scratch}/in", 0, feed_rows(0, ["a b"] * 8))
+    table = VersionedTable(spark, f"{scratch}/observed")
+    query = jobs.start_observed_counts(jobs.table_stream(spark, f"{scratch}/in", "line_feed", 1), table, f"{scratch}/state")
+    run(query)
+    query.explain()
+    assert "RoundRobinPartitioning" in capsys.readouterr().out
+    assert {r.word: r.cnt for r in table.read().collect()} == {"a": 8, "b": 8}

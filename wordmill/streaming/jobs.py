@@ -170,18 +170,18 @@ def start_observed_counts(feed: DataFrame, table: VersionedTable, checkpoint: st
     Each batch observes ``n_lines`` and ``n_tokens`` while its tokens are counted; the
     stream publishes them as the observed metric ``ingest`` of every batch, and each
     commit stores its batch's values with its start and duration, so totals and progress
-    survive stops and restarts exactly.
+    survive stops and restarts exactly. A batch may be one file, which one task reads, so its
+    lines are dealt out to all cores, where each is normalized once.
     """
     ensure_started(table, None)
     began = {}
-    published = feed.observe("ingest", F.count(F.lit(1)).alias("n_lines"),
-                             F.sum(F.size(normalized_tokens("line"))).alias("n_tokens"))
+    metrics_of_lines = [F.count(F.lit(1)).alias("n_lines"), F.sum(F.size("words")).alias("n_tokens")]
+    dealt = feed.select("line").repartition(feed.sparkSession.sparkContext.defaultParallelism)
+    published = dealt.select(normalized_tokens("line").alias("words")).observe("ingest", *metrics_of_lines)
 
     def apply(batch: DataFrame, batch_id: int, previous: int | None) -> None:
         seen = Observation(f"ingest-{batch_id}")
-        lines = batch.observe(seen, F.count(F.lit(1)).alias("n_lines"),
-                              F.sum(F.size(normalized_tokens("line"))).alias("n_tokens"))
-        counts = (lines.select(F.explode(normalized_tokens("line")).alias("word"))
+        counts = (batch.observe(seen, *metrics_of_lines).select(F.explode("words").alias("word"))
                   .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
 
         def metrics() -> dict:
