@@ -69,3 +69,20 @@ def test_rarity_without_stored_words(spark):
     lines = spark.createDataFrame([("f", 1, "a b"), ("f", 2, " "), ("f", 3, None)], "feed_file STRING, line_no BIGINT, line STRING")
     rows = ranking.line_rarity(lines, spark.createDataFrame([], "word STRING, cnt BIGINT")).collect()
     assert [tuple(r) for r in rows] == [("f", 1, 2, 2, 0.0)]
+
+
+def test_rarity_looks_frequent_words_up_where_their_lines_are(spark, monkeypatch):
+    # Made-up lines: "a" and the unknown "x" are frequent, each "w" is not.
+    monkeypatch.setattr(ranking, "FREQUENT", 4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = spark.createDataFrame([("f", i, f"a a x x w{i}") for i in range(40)], "feed_file STRING, line_no BIGINT, line STRING")
+        totals = spark.createDataFrame([("a", 6), ("w1", 2), ("w2", 0)], "word STRING, cnt BIGINT")
+        rarity = ranking.line_rarity(lines, totals)
+        assert "BroadcastHashJoin" in rarity._jdf.queryExecution().executedPlan().toString()
+        got = {r.line_no: (r.n_tokens, r.n_unknown, round(r.rarity, 9)) for r in rarity.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for i in range(40):
+        seen = [6, 6, 0, 0, 2 if i == 1 else 0]
+        assert got[i] == (5, seen.count(0), round(sum(math.log(11 / (c + 1)) for c in seen) / 5, 9))

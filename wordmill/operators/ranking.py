@@ -19,6 +19,8 @@ SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 # Searched words sent to every task at a time, about 100 MB; more searches are answered in several blocks.
 BLOCK_WORDS = 2_000_000
+# A word that makes up at least one in so many tokens is frequent; there can't be more such words than this.
+FREQUENT = 1 << 16
 
 
 def _best(rows: DataFrame, group: str, n: int, *order: Column) -> DataFrame:
@@ -49,15 +51,22 @@ def line_rarity(lines: DataFrame, totals: DataFrame) -> DataFrame:
 
     ``lines`` holds every line once. A token's rarity is ln((T + V + 1) / (cnt + 1)), with T the
     sum and V the number of the positive stored counts and cnt 0 for an unknown word; a line's is
-    the mean over its tokens. Lines without tokens are left out. Adaptive execution splits the
-    tokens of a very frequent word in the join.
+    the mean over its tokens. Lines without tokens are left out. Frequent words, most of all tokens,
+    are looked up where their lines are; only tokens of other words move to meet their count, so
+    no task gathers the tokens of a frequent word.
     """
     key = ["feed_file", "line_no"]
     known = totals.where(F.col("cnt") > 0)
     size = known.agg((F.coalesce(F.sum("cnt"), F.lit(0)) + F.count(F.lit(1)) + 1).alias("size"))
     tokens = lines.select(*key, F.explode(whitespace_tokens("line")).alias("word"))
+    counts = count_tokens(tokens).withColumnRenamed("cnt", "times")
+    everything = counts.agg(F.sum("times").alias("n_all"))
+    frequent = (counts.crossJoin(F.broadcast(everything))  # one row
+                .where(F.col("times") * FREQUENT >= F.col("n_all")).select("word").join(known, "word", "left"))
+    looked_up = tokens.join(F.broadcast(frequent), "word").select(*key, "cnt")
+    others = tokens.join(F.broadcast(frequent), "word", "left_anti").join(known, "word", "left").select(*key, "cnt")
     seen = F.coalesce("cnt", F.lit(0))
-    return (tokens.join(known, "word", "left").crossJoin(F.broadcast(size))  # one row
+    return (looked_up.unionByName(others).crossJoin(F.broadcast(size))  # one row
             .groupBy(*key).agg(F.count(F.lit(1)).alias("n_tokens"), F.count_if(F.col("cnt").isNull()).alias("n_unknown"),
                                F.avg(F.log(F.col("size") / (seen + 1))).alias("rarity")))
 
