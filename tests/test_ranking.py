@@ -55,6 +55,7 @@ def test_searches_in_blocks_give_the_same_documents(spark):
     assert [r[:3] for r in whole if r[0] == 1] == [(1, 1, 0), (1, 2, 5)]
     assert {r[0] for r in whole} == {1, 2, 5}
     assert whole == sorted(map(tuple, ranking.ranked_search(documents, searches, 2, block_words=2).collect()))
+    assert whole == sorted(map(tuple, ranking.ranked_search(documents, searches, 2, task_pairs=1).collect()))
     assert ranking.ranked_search(documents.where("false"), searches, 2).count() == 0
     assert ranking.ranked_search(documents, searches.where("false"), 2).count() == 0
 
@@ -86,3 +87,11 @@ def test_rarity_looks_frequent_words_up_where_their_lines_are(spark, monkeypatch
     for i in range(40):
         seen = [6, 6, 0, 0, 2 if i == 1 else 0]
         assert got[i] == (5, seen.count(0), round(sum(math.log(11 / (c + 1)) for c in seen) / 5, 9))
+
+
+def test_more_documents_are_scored_by_more_tasks(spark):
+    documents = spark.range(100).selectExpr("id AS doc_id", "'red fox' AS text")
+    searches = spark.createDataFrame([(1, "fox"), (2, "red")], "item_id BIGINT, text STRING")
+    found = ranking.ranked_search(documents, searches, 2, task_pairs=10)
+    assert "hashpartitioning(doc_id" in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert ", 21)" in plan

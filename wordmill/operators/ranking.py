@@ -19,6 +19,8 @@ SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 # Searched words sent to every task at a time, about 100 MB; more searches are answered in several blocks.
 BLOCK_WORDS = 2_000_000
+# Pairs of a search and a document that a task may have to add up, some 200 MB.
+TASK_PAIRS = 1_000_000
 # A word that makes up at least one in so many tokens is frequent; there can't be more such words than this.
 FREQUENT = 1 << 16
 
@@ -116,14 +118,16 @@ def spelling_suggestions(counts: DataFrame, known: DataFrame) -> DataFrame:
         "word", "cnt", F.col("best.suggestion").alias("suggestion"), (-F.col("best.less")).alias("suggestion_cnt"))
 
 
-def ranked_search(documents: DataFrame, searches: DataFrame, n: int, block_words: int = BLOCK_WORDS) -> DataFrame:
+def ranked_search(documents: DataFrame, searches: DataFrame, n: int, block_words: int = BLOCK_WORDS,
+                  task_pairs: int = TASK_PAIRS) -> DataFrame:
     """The ``n`` best documents for each search: ``item_id, rank, doc_id, score``.
 
     ``documents`` holds ``doc_id, text`` and ``searches`` ``item_id, text``; rows of one ``item_id``
     are one search for all their words. Scores are BM25 over normalized words, ties go to the
     smaller ``doc_id``. Only searched words of the documents are moved, once, to tasks that hold
     whole documents; each task scores them against the searches' words, which it is sent in
-    blocks of bounded size, and passes on its ``n`` best documents per search.
+    blocks of bounded size, and passes on its ``n`` best documents per search. The more documents
+    and searches there are, the more tasks share them, so that a task's scores fit its memory.
     """
     def words(text: str) -> Column:
         return F.array_remove(F.coalesce(normalized_tokens(text), F.array().cast("array<string>")), "")
@@ -131,14 +135,17 @@ def ranked_search(documents: DataFrame, searches: DataFrame, n: int, block_words
     wanted = searches.select("item_id", F.explode(words("text")).alias("word")).distinct()
     tokens = documents.select("doc_id", words("text").alias("words")).withColumn("length", F.size("words")).where("length > 0")
     corpus = tokens.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("length").alias("mean_length"))
+    n_words, n_searches = wanted.agg(F.count(F.lit(1)), F.count_distinct("item_id")).first()
+    n_blocks = n_words // block_words + 1
+    n_tasks = max(documents.sparkSession.sparkContext.defaultParallelism,
+                  documents.count() * n_searches // (n_blocks * task_pairs) + 1)
     counts = (tokens.select("doc_id", "length", F.explode("words").alias("word"))
               .join(wanted.select("word").distinct(), "word", "left_semi")
-              .repartition("doc_id").groupBy("doc_id", "length", "word").agg(F.count(F.lit(1)).alias("f")))
+              .repartition(n_tasks, "doc_id").groupBy("doc_id", "length", "word").agg(F.count(F.lit(1)).alias("f")))
     holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     weights = (wanted.join(holding, "word").crossJoin(F.broadcast(corpus))  # one row
                .withColumn("weight", F.log(1 + (F.col("n_docs") - F.col("n") + 0.5) / (F.col("n") + 0.5)))
                .select("item_id", "word", "weight", "mean_length"))
-    n_blocks = wanted.count() // block_words + 1
 
     def block(b: int) -> DataFrame:
         sent = weights.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == b)
