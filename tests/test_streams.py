@@ -205,3 +205,19 @@ def test_lines_of_one_file_are_dealt_out_before_they_are_counted(spark, scratch,
     query.explain()
     assert "RoundRobinPartitioning" in capsys.readouterr().out
     assert {r.word: r.cnt for r in table.read().collect()} == {"a": 8, "b": 8}
+
+
+def test_small_files_take_few_tasks(spark, scratch):
+    landing, n = os.path.join(scratch, "landing"), 100
+    os.makedirs(landing)
+    for i in range(n):
+        with open(os.path.join(landing, f"{i}.txt"), "w") as f:
+            f.write(f"all w{i}\n")
+    table = VersionedTable(spark, os.path.join(scratch, "totals"))
+    query = jobs.live_count(spark, landing, table)
+    run(query)
+    assert {r.word: r.cnt for r in table.read().collect()} == {"all": n} | {f"w{i}": 1 for i in range(n)}
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert tasks and sum(tasks) < n

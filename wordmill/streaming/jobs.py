@@ -99,6 +99,23 @@ def start_producer_counts(feed: DataFrame, table: VersionedTable, checkpoint: st
     return start_running_counts(tokens, ["producer", "word"], table, checkpoint)
 
 
+def _small_files_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` whose streams spend few tasks on a batch of small files.
+
+    By default Spark looks up the files of a batch with a task for each, and keeps cached counts
+    in as many partitions as any shuffle. The reports of all these tasks to the driver would
+    outweigh the text. A stream lists files with the session that opened it, while it runs.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    own.conf.set(listing, min(int(spark.conf.get(listing)), 4 * spark.sparkContext.defaultParallelism))
+    own.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+    return own
+
+
 def text_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the lines of text files landing anywhere under ``folder``.
 
@@ -106,7 +123,7 @@ def text_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     ``.gz`` files decompressed and records every path it has read in its checkpoint,
     so a restart never reads a file twice.
     """
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
+    reader = _small_files_session(spark).readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder).where(~is_hidden(relative_path("_metadata.file_path", folder)))
