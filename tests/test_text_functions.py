@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_rules as rules
-from wordmill.functions.text import normalize, normalized_tokens, token_count, whitespace_tokens
+from wordmill.functions.text import normalize, normalized_tokens, normalized_words, token_count, whitespace_tokens
 
 CASES = [
     ("a b a", ["a", "b", "a"], ["a", "b", "a"]),
@@ -29,7 +29,8 @@ CASES = [
 def tokenized(spark):
     df = spark.createDataFrame([(i, line) for i, (line, _, _) in enumerate(CASES)], "i INT, line STRING")
     rows = df.select("i", whitespace_tokens("line").alias("ws"), normalized_tokens("line").alias("nt"),
-                     normalize("line").alias("norm"), token_count("line").alias("n")).collect()
+                     normalize("line").alias("norm"), token_count("line").alias("n"),
+                     normalized_words("line").alias("words")).collect()
     return {r.i: r for r in rows}
 
 
@@ -44,6 +45,7 @@ def test_whitespace_tokens(tokenized, i):
 def test_normalized_tokens(tokenized, i):
     line, _, nt = CASES[i]
     assert tokenized[i].nt == nt == rules.normalized_tokens(line)
+    assert tokenized[i].words == [word for word in nt if word]
 
 
 def test_normalization_is_idempotent(spark, tokenized):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from wordmill.operators.topics import document_topics
 from wordmill.plans import search
 
@@ -33,6 +35,19 @@ def test_no_topics_without_shared_words(spark):
         assert document_topics(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), topics=3).count() == 0
 
 
+def test_texts_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(i):
+        read.add(1)
+        return " ".join((FRUIT, TOOLS)[i % 2])
+
+    documents = spark.range(20).select(F.col("id").alias("doc_id"), text("id").alias("text"))
+    assert document_topics(documents, topics=2, passes=1).count() == 40
+    assert read.value == 20
+
+
 def test_every_document_with_words_has_all_topics(spark, small_dir):
     got = search.document_topics(spark, small_dir, n=4).groupBy("doc_id").count().collect()
     assert got and {r["count"] for r in got} == {4}

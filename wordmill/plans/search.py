@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.functions.text import WORD_PATTERN
 from wordmill.operators import counting, ranking, topics
 from wordmill.sources.files import readable_files
 from wordmill.sources.tables import read_table, spread
@@ -45,7 +46,8 @@ def ranked_search(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def document_topics(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` topics that run through the documents, and each document's share in them."""
-    return topics.document_topics(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")), n)
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return topics.document_topics(spread(documents.where(F.lower("text").rlike(WORD_PATTERN))), n)  # others have no topics
 
 
 # -- reference SQL (DuckDB dialect) over the same tables, used by the tests ------------------
